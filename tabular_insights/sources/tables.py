@@ -121,3 +121,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
             *[F.col(c).cast("string").alias(c) for c in df.columns if c != PANEL_ID],
         )
     return df
+
+
+def stream_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Path a file stream can watch for a table.
+
+    A table stored as a folder is watched as is.  A table stored as a single
+    file is watched through a glob that matches only that file, because a
+    streaming file source needs a folder to list.
+    """
+    path = table_path(data_dir, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return path[:-1] + "[" + path[-1] + "]"
+    return path

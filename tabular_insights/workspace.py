@@ -2,8 +2,8 @@
 
 Stored tables live under a work folder.  By default that folder is derived
 from the session's ``spark.checkpoint.dir`` (the shared folder a cluster names
-for checkpoints), so every executor can reach it.  Callers may pass an explicit
-folder instead.
+for checkpoints), or else from the session's warehouse folder, so every
+executor can reach it.  Callers may pass an explicit folder instead.
 """
 
 from __future__ import annotations
@@ -28,16 +28,32 @@ def work_path(spark: SparkSession, *parts: str, work_dir: str | None = None) ->
     """Path of a stored table under the work folder."""
     base = work_dir
     if base is None:
-        shared = checkpoint_dir(spark)
+        shared = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
         if shared is None:
-            raise RuntimeError(
-                "no work folder: pass work_dir or set spark.checkpoint.dir "
-                "to a folder every executor can reach"
-            )
+            raise RuntimeError("no work folder: pass work_dir or set spark.checkpoint.dir")
         base = shared.rstrip("/") + "/tabular_insights"
     return "/".join([base.rstrip("/"), *parts])
 
 
+def cut_lineage(df, name: str, work_dir: str | None = None):
+    """Materialise an intermediate result so later stages do not recompute it.
+
+    Uses a reliable checkpoint when the session names a checkpoint folder,
+    otherwise writes a Parquet table under the work folder and reads it back.
+    Both survive the loss of an executor.
+    """
+    spark = df.sparkSession
+    shared = checkpoint_dir(spark)
+    if shared is not None and work_dir is None:
+        sc = spark.sparkContext
+        if not sc._jsc.sc().getCheckpointDir().isDefined():
+            sc.setCheckpointDir(shared)
+        return df.checkpoint(eager=True)
+    path = work_path(spark, "lineage", name, work_dir=work_dir)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Checkpoint folder for cutting lineage; the session must name one."""
     shared = checkpoint_dir(spark)
