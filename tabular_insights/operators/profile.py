@@ -197,48 +197,55 @@ def skewness_profile(long: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------ correlation
-def _pair_corr(a: str, b: str) -> tuple[Column, Column]:
-    both = F.col(a).isNotNull() & F.col(b).isNotNull()
-    x = F.when(both, F.col(a).cast("double"))
-    y = F.when(both, F.col(b).cast("double"))
-    n = F.count_if(both)
-    ok = (n >= 2) & (F.var_pop(x) > 0) & (F.var_pop(y) > 0)
-    return n, F.when(ok, F.corr(x, y))
+def _safe_corr(x: str, y: str) -> Column:
+    """Pearson correlation from population moments; NULL (never an error) without spread."""
+    den = F.sqrt(F.var_pop(x) * F.var_pop(y))
+    return F.try_divide(F.covar_pop(x, y), F.when(den > 0, den))
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair on pairwise-complete rows.
 
-    One aggregation computes each unordered pair once; the output mirrors it.
-    A constant column gives NULL, never an error.
+    Each row becomes one entry per unordered column pair (built by a
+    higher-order function over a pair index, so the generated code stays
+    small) and the moments are aggregated per pair, combining map-side.  The
+    work spreads over all tasks and the plan does not grow with the pair
+    count.  The output mirrors each pair.  A constant column gives NULL.
     """
-    spark = df.sparkSession
     cols = list(cols)
-    exprs, pairs = [], []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            n, c = _pair_corr(a, b)
-            k = len(pairs)
-            exprs += [n.alias(f"n{k}"), c.alias(f"c{k}")]
-            pairs.append((a, b))
-    r = df.agg(*exprs).first()
-    rows = []
-    for k, (a, b) in enumerate(pairs):
-        n, c = int(r[f"n{k}"]), r[f"c{k}"]
-        c = None if c is None or (isinstance(c, float) and math.isnan(c)) else float(c)
-        rows.append((a, b, n, c))
-        if a != b:
-            rows.append((b, a, n, c))
-    return spark.createDataFrame(rows, "col_a string, col_b string, n bigint, corr double")
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    index = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in pairs])
+    values = F.array(*[F.col(c).cast("double") for c in cols])
+    names = F.array(*[F.lit(c) for c in cols])
+    rows = df.select(values.alias("_v"))
+    entries = F.transform(index, lambda p: F.struct(
+        F.element_at(names, p["i"] + 1).alias("col_a"), F.element_at(names, p["j"] + 1).alias("col_b"),
+        F.element_at(F.col("_v"), p["i"] + 1).alias("x"), F.element_at(F.col("_v"), p["j"] + 1).alias("y")))
+    ex = rows.select(F.explode(entries).alias("p")).select("p.*") \
+             .filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    g = ex.groupBy("col_a", "col_b").agg(F.count(F.lit(1)).alias("n"), _safe_corr("x", "y").alias("_c"))
+    g = g.select("col_a", "col_b", F.col("n").cast("bigint"),
+                 F.when(F.col("n") >= 2, F.col("_c")).alias("corr"))
+    all_names = [F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b")) for i, j in pairs]
+    all_pairs = df.sparkSession.range(1).select(F.explode(F.array(*all_names)).alias("p")).select("p.*")
+    full = all_pairs.join(g, ["col_a", "col_b"], "left") \
+                    .withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("bigint"))
+    mirrored = full.filter(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "n", "corr")
+    return full.unionByName(mirrored)
 
 
 def correlation_with_target(df: DataFrame, cols: Sequence[str], target: str) -> DataFrame:
     """Correlation of each column with the target, ranked ascending (NULLs last, ties by name)."""
     spark = df.sparkSession
-    r = df.agg(*[_pair_corr(c, target)[1].alias(c) for c in cols]).first()
+    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in cols]
+    ex = df.select(F.col(target).cast("double").alias("_t"), F.explode(F.array(*pairs)).alias("p")) \
+           .select("_t", "p.*").filter(F.col("x").isNotNull() & F.col("_t").isNotNull())
+    got = {r["column_name"]: r["corr"] for r in ex.groupBy("column_name").agg(
+        F.when(F.count(F.lit(1)) >= 2, _safe_corr("x", "_t")).alias("corr")).collect()}
     vals = []
     for c in cols:
-        v = r[c]
+        v = got.get(c)
         vals.append((c, None if v is None or math.isnan(v) else float(v)))
     ordered = sorted(vals, key=lambda t: (t[1] is None, t[1] if t[1] is not None else 0.0, t[0]))
     rows = [(c, v, i + 1) for i, (c, v) in enumerate(ordered)]

@@ -67,23 +67,50 @@ def value_offsets(df: DataFrame, groups: Sequence[str], value: str,
 
 
 def row_positions(df: DataFrame, groups: Sequence[str], order: Sequence[Column], lead: Column,
-                  out: str = "position", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                  out: str = "position", rows_per_bucket: int = ROWS_PER_BUCKET,
+                  sums: dict[str, Column] | None = None) -> DataFrame:
     """1-based row number within each group by ``order``; ``lead`` is the leading order key
     as an ascending number (negate it for a descending order).
 
-    Rows with equal ``lead`` share a bucket, so ties are broken inside one window.
+    Rows with equal ``lead`` share a bucket, so ties are broken inside one
+    window.  ``sums`` adds running totals (up to and including the row) of
+    the given expressions in the same order.
     """
+    sums = dict(sums or {})
     df, groups, added = _grouped(df, groups)
+    df = df.withColumns({f"_m_{k}": v for k, v in sums.items()}) if sums else df
     n = df.count()
     n_buckets = _bucket_count(n, rows_per_bucket)
     b = _with_buckets(df, groups, lead, n_buckets)
-    totals = b.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_bt"))
+    totals = b.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_bt"),
+                                               *[F.sum(f"_m_{k}").alias(f"_bt_{k}") for k in sums])
     wg = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.withColumn("_boff", F.coalesce(F.sum("_bt").over(wg), F.lit(0))).drop("_bt")
+    totals = totals.withColumn("_boff", F.coalesce(F.sum("_bt").over(wg), F.lit(0))) \
+                   .withColumns({f"_boff_{k}": F.coalesce(F.sum(f"_bt_{k}").over(wg), F.lit(0)) for k in sums}) \
+                   .drop("_bt", *[f"_bt_{k}" for k in sums])
     wb = Window.partitionBy(*groups, "_bucket").orderBy(*order)
-    inner = b.withColumn("_rn", F.row_number().over(wb))
-    return inner.join(F.broadcast(totals) if n_buckets > 1 else totals, [*groups, "_bucket"]) \
-                .withColumn(out, F.col("_boff") + F.col("_rn")).drop("_bucket", "_boff", "_rn", *(["_g"] if added else []))
+    wr = wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inner = b.withColumn("_rn", F.row_number().over(wb)) \
+             .withColumns({f"_in_{k}": F.sum(f"_m_{k}").over(wr) for k in sums})
+    j = inner.join(F.broadcast(totals) if n_buckets > 1 else totals, [*groups, "_bucket"])
+    j = j.withColumn(out, F.col("_boff") + F.col("_rn")) \
+         .withColumns({k: F.col(f"_boff_{k}") + F.col(f"_in_{k}") for k in sums})
+    drop = ["_bucket", "_boff", "_rn", *[f"_{p}_{k}" for k in sums for p in ("m", "in", "boff")]]
+    return j.drop(*drop, *(["_g"] if added else []))
+
+
+def cumulative_by_value(df: DataFrame, groups: Sequence[str], value: str, measures: dict[str, Column],
+                        descending: bool = False, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Per group and distinct value: each measure's total at that value (``<m>``) and its
+    running total over all values up to and including it (``cum_<m>``), in the given direction."""
+    df, groups, added = _grouped(df, groups)
+    per_value = df.filter(F.col(value).isNotNull()).groupBy(*groups, value).agg(
+        *[F.sum(v).alias(k) for k, v in measures.items()])
+    lead = -F.col(value) if descending else F.col(value)
+    order = [F.col(value).desc() if descending else F.col(value).asc()]
+    out = row_positions(per_value, groups, order, lead.cast("double"), out="_pos", rows_per_bucket=rows_per_bucket,
+                        sums={f"cum_{k}": F.col(k) for k in measures})
+    return out.drop("_pos", *(["_g"] if added else []))
 
 
 def values_at_ranks(offsets: DataFrame, groups: Sequence[str], value: str, targets: DataFrame) -> DataFrame:
