@@ -34,8 +34,14 @@ def days_between(end: ColumnLike, start: ColumnLike) -> Column:
     return F.datediff(F.to_date(_col(end)), F.to_date(_col(start)))
 
 
-def parse_datetime(c: ColumnLike, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Parse text as a zone-less timestamp; NULL and unparseable text give NULL."""
+def parse_datetime(c: ColumnLike, fmt: str | None = None) -> Column:
+    """Parse text as a zone-less timestamp; NULL and unparseable text give NULL.
+
+    Without ``fmt`` the text must be ISO ``yyyy-MM-dd HH:mm:ss``, parsed by a
+    plain cast (much cheaper than a pattern formatter).
+    """
+    if fmt is None:
+        return _col(c).try_cast("timestamp_ntz")
     return F.try_to_timestamp(_col(c), F.lit(fmt)).cast("timestamp_ntz")
 
 

@@ -107,3 +107,38 @@ __all__ = [
     "work_path",
     "write_text",
 ]
+
+
+def source_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Short hash of the sources' file listing (path, size, modification time)."""
+    import hashlib
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for p in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hpath.getFileSystem(conf)
+        if not fs.exists(hpath):
+            parts.append(f"{p}:missing")
+            continue
+        it = fs.listFiles(hpath, True)
+        while it.hasNext():
+            st = it.next()
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.md5("|".join(sorted(parts)).encode("utf-8")).hexdigest()[:16]
+
+
+def staged_table(spark: SparkSession, name: str, source_paths: list[str], build, work_dir: str | None = None):
+    """A stage table derived from sources, written once per version of the sources.
+
+    The folder name carries a fingerprint of the source files, so a change in
+    the sources gives a new stage while repeated jobs over the same sources
+    read the stored result instead of recomputing it.  The ``_SUCCESS``
+    marker written by Spark on commit tells a finished stage from a partial one.
+    """
+    path = work_path(spark, "stages", f"{name}_{source_fingerprint(spark, source_paths)}", work_dir=work_dir)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        df = build()
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+    return spark.read.parquet(path)
