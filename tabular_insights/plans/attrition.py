@@ -323,3 +323,99 @@ def attrition_logistic(spark: SparkSession, data_dir: str, scaled: bool = True)
 def attrition_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vote of the five nearest rebalanced training rows on the scaled logistic features."""
     return _scored_test(spark, data_dir, "knn")
+
+
+# -------------------------------------------------------------- explain
+def attrition_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impurity-decrease importances of the fitted tree and forest."""
+    from ..operators.explain import feature_importance
+    return feature_importance(spark, {"tree": fitted(spark, data_dir, "tree")[0],
+                                      "forest": fitted(spark, data_dir, "forest")[0]})
+
+
+def attrition_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intercept, coefficients and odds ratios of the logistic models (and the search winner when fitted)."""
+    from ..operators.explain import logistic_terms
+    rows = logistic_terms("logistic", fitted(spark, data_dir, "logistic")[0])
+    rows += logistic_terms("logistic_unscaled", fitted(spark, data_dir, "logistic_unscaled")[0])
+    best = _MEMO.get(("search_best", "logistic", tuple(_sources(data_dir))))
+    if best is not None:
+        rows += logistic_terms("logistic_search", best)
+    df = spark.createDataFrame(rows, "model string, term string, coefficient double")
+    return df.withColumn("odds_ratio", F.exp("coefficient"))
+
+
+def attrition_tree_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaves of the fitted tree as rules, with the held-out employees and leavers reaching each."""
+    from ..operators.explain import tree_segments
+    model, _, test = fitted(spark, data_dir, "tree")
+    return tree_segments(spark, model, test, LABEL)
+
+
+def training_bin_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tree importance of training count as a number and as a two-level bin, on all rows."""
+    from ..operators import models as m
+    from ..operators.relational import bin_threshold
+    mt = model_table(spark, data_dir)
+    binned = bin_threshold(mt, "TrainingTimesLastYear", [2], ["1", "2"], "TrainingTimesLastYear_Bin") \
+        .withColumn("TrainingTimesLastYear_Bin", F.col("TrainingTimesLastYear_Bin").cast("double"))
+    feats = FEATURES + ["TrainingTimesLastYear_Bin"]
+    tree = m.decision_tree(binned, feats, LABEL, seed=1)
+    imp = tree.model.featureImportances.toArray()
+    return spark.createDataFrame([(f, float(v)) for f, v in zip(feats, imp)], "feature string, importance double")
+
+
+# ------------------------------------------------------------ ensembles
+def _keyed_fit_rows(spark: SparkSession, data_dir: str, kind: str, rebalance: bool = True):
+    fit_rows, test, feats = train_test(spark, data_dir, kind, rebalance)
+    return fit_rows.withColumn("_rk", _row_key(fit_rows)), test.withColumn("_rk", F.col(ID)), feats
+
+
+def boosted(spark: SparkSession, data_dir: str, base: str = "tree", rounds: int = 100):
+    from ..operators import models as m
+    from ..operators.ensembles import real_adaboost
+    key = ("boost", base, rounds, tuple(_sources(data_dir)))
+
+    def build():
+        kind = "tree" if base == "tree" else "logistic"
+        fit_rows, test, feats = _keyed_fit_rows(spark, data_dir, kind)
+        if base == "tree":
+            def fit(df, w):
+                return m.decision_tree(df, feats, LABEL, seed=1, weight=w)
+        else:
+            def fit(df, w):
+                return m.logistic_regression(df, feats, LABEL, weight=w)
+        return real_adaboost(fit_rows, "_rk", LABEL, fit, rounds), fit_rows, test
+
+    return _memo(key, build)
+
+
+def attrition_adaboost(spark: SparkSession, data_dir: str, base: str = "tree", rounds: int = 100) -> DataFrame:
+    """Real AdaBoost of trees (default) or logistic models; scored held-out employees."""
+    model, _, test = boosted(spark, data_dir, base, rounds)
+    return model.score(test, "_rk", LABEL).withColumnRenamed("_rk", ID)
+
+
+def bagged(spark: SparkSession, data_dir: str, base: str = "tree", members: int = 100):
+    from ..operators import models as m
+    from ..operators.ensembles import bagging
+    key = ("bag", base, members, tuple(_sources(data_dir)))
+
+    def build():
+        kind = "tree" if base == "tree" else "logistic"
+        fit_rows, test, feats = _keyed_fit_rows(spark, data_dir, kind)
+        if base == "tree":
+            def fit(df, w):
+                return m.decision_tree(df, feats, LABEL, seed=1, weight=w)
+        else:
+            def fit(df, w):
+                return m.logistic_regression(df, feats, LABEL, weight=w)
+        return bagging(fit_rows, "_rk", fit, members, seed=1), fit_rows, test
+
+    return _memo(key, build)
+
+
+def attrition_bagging(spark: SparkSession, data_dir: str, base: str = "tree", members: int = 100) -> DataFrame:
+    """Mean probability of members fitted on bootstrap samples; scored held-out employees."""
+    model, _, test = bagged(spark, data_dir, base, members)
+    return model.score(test, "_rk", LABEL).withColumnRenamed("_rk", ID)
