@@ -419,3 +419,178 @@ def attrition_bagging(spark: SparkSession, data_dir: str, base: str = "tree", me
     """Mean probability of members fitted on bootstrap samples; scored held-out employees."""
     model, _, test = bagged(spark, data_dir, base, members)
     return model.score(test, "_rk", LABEL).withColumnRenamed("_rk", ID)
+
+
+# ----------------------------------------------------------------- search
+SEARCH_FAMILIES = ("tree", "gaussian", "logistic", "knn")
+SEARCH_SAMPLES = {"tree": 200, "forest": 200, "gaussian": None, "logistic": 50, "knn": None}
+FAMILY_FRAME = {"tree": "tree", "forest": "tree", "gaussian": "gaussian", "logistic": "logistic", "knn": "logistic"}
+
+
+def cv_folds(spark: SparkSession, data_dir: str, kind: str, folds: int = 10, seed: int = 1):
+    """(resampled fit rows, evaluation rows) per fold; resampling happens inside each fold."""
+    frames = {"tree": lambda: tree_frame(spark, data_dir), "logistic": lambda: logistic_frame(spark, data_dir, True),
+              "gaussian": lambda: gaussian_frame(spark, data_dir)}
+    df, feats = frames[kind]()
+    train = df.filter(F.col("split") == "train").drop("split")
+    key = ("folds", kind, folds, seed, tuple(_sources(data_dir)))
+
+    def build():
+        with_folds = staged_table(spark, f"cv_folds_{kind}_{folds}_{seed}", _sources(data_dir),
+                                  lambda: fx.stratified_folds(train, ID, LABEL, folds, seed))
+        cats = list(CATEGORICAL_FEATURES) if kind == "tree" else []
+        out = []
+        for f in range(folds):
+            fit_rows = staged_table(
+                spark, f"cv_fit_{kind}_{folds}_{seed}_{f}", _sources(data_dir),
+                lambda f=f: smote(with_folds.filter(F.col("fold") != f).drop("fold"), feats, LABEL, ID,
+                                  seed=seed, categorical=cats))
+            fit_rows = fit_rows.withColumn("_rk", _row_key(fit_rows))
+            eval_rows = with_folds.filter(F.col("fold") == f).drop("fold").withColumn("_rk", F.col(ID))
+            out.append((fit_rows, eval_rows))
+        return out
+
+    return _memo(key, build), feats
+
+
+def _fitter(family: str, feats):
+    from ..operators import models as m
+    if family == "tree":
+        return lambda df, s: m.decision_tree(df, feats, LABEL, s["max_depth"], s["min_leaf"], s["min_split"], seed=1)
+    if family == "forest":
+        return lambda df, s: m.random_forest(df, feats, LABEL, s["n_trees"], s["max_depth"], s["min_leaf"],
+                                             s["min_split"], seed=1)
+    if family == "logistic":
+        return lambda df, s: m.penalized_logistic(df, feats, LABEL, s["C"], s["penalty"])
+    if family == "gaussian":
+        return lambda df, s: m.gaussian_nb(df, feats, LABEL, s["var_smoothing"])
+    if family == "knn":
+        return lambda df, s: m.KNNClassifier(df, feats, LABEL, "_rk", s["k"])
+    raise KeyError(family)
+
+
+def search_family(spark: SparkSession, data_dir: str, family: str, folds: int = 10, seed: int = 1,
+                  n_iter: int | None = -1, parallelism: int = 8) -> DataFrame:
+    """Cross-validated accuracy of the family's settings; refits the best on all training rows."""
+    from ..operators import tuning as t
+    spaces = {"tree": t.tree_space, "forest": t.forest_space, "gaussian": t.gaussian_space,
+              "logistic": t.logistic_space, "knn": t.knn_space}
+    n = SEARCH_SAMPLES[family] if n_iter == -1 else n_iter
+    settings = t.sample_space(spaces[family](), n, seed)
+    fold_rows, feats = cv_folds(spark, data_dir, FAMILY_FRAME[family], folds, seed)
+    if family == "gaussian":
+        scores = t.gaussian_scores(fold_rows, settings, feats, LABEL)
+    elif family == "knn":
+        scores = t.knn_scores(fold_rows, settings, feats, LABEL, "_rk")
+    else:
+        scores = t.fit_and_score(fold_rows, settings, LABEL, _fitter(family, feats), parallelism)
+    rows = t.ranked_rows(spark, family, settings, scores)
+    best = settings[min(range(len(settings)), key=lambda i: (-scores[i][0], i))]
+    fit_rows, _ = rebalanced(spark, data_dir, FAMILY_FRAME[family])
+    _MEMO[("search_best", family, tuple(_sources(data_dir)))] = _fitter(family, feats)(
+        fit_rows.withColumn("_rk", _row_key(fit_rows)), best)
+    return rows
+
+
+def attrition_hyperparameter_search(spark: SparkSession, data_dir: str, families=SEARCH_FAMILIES,
+                                    folds: int = 10, seed: int = 1) -> DataFrame:
+    """Ten-fold stratified search per model family, with each family's best refitted."""
+    out = None
+    for fam in families:
+        r = search_family(spark, data_dir, fam, folds, seed)
+        out = r if out is None else out.unionByName(r)
+    return out
+
+
+def search_best(spark: SparkSession, data_dir: str, family: str):
+    key = ("search_best", family, tuple(_sources(data_dir)))
+    if key not in _MEMO:
+        search_family(spark, data_dir, family)
+    return _MEMO[key]
+
+
+# ------------------------------------------------------ vote, leaderboard
+def voted(spark: SparkSession, data_dir: str):
+    from ..operators.ensembles import AveragedModel
+    key = ("vote", tuple(_sources(data_dir)))
+
+    def build():
+        fit_rows, test, _ = _keyed_fit_rows(spark, data_dir, "logistic")
+        members = [fitted(spark, data_dir, "logistic")[0], search_best(spark, data_dir, "logistic"),
+                   fitted(spark, data_dir, "knn")[0]]
+        return AveragedModel(members, [2, 2, 1]), fit_rows, test
+
+    return _memo(key, build)
+
+
+def attrition_soft_vote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted (2, 2, 1) mean probability of the plain and the best searched logistic models and the
+    neighbour vote."""
+    model, _, test = voted(spark, data_dir)
+    return model.score(test, "_rk", LABEL).withColumnRenamed("_rk", ID)
+
+
+# Model variants compared by the leaderboard: (name, family).
+LEADERBOARD = [
+    ("tree_raw", "tree"), ("tree", "tree"), ("tree_search", "tree"), ("adaboost_tree", "tree"),
+    ("bagging_tree", "tree"), ("forest_raw", "forest"), ("forest", "forest"),
+    ("multinomial_nb", "naive_bayes"), ("gaussian_nb", "naive_bayes"), ("gaussian_search", "naive_bayes"),
+    ("logistic", "logistic"), ("logistic_unscaled", "logistic"), ("logistic_search", "logistic"),
+    ("adaboost_logistic", "logistic"), ("bagging_logistic", "logistic"),
+    ("knn", "knn"), ("knn_search", "knn"), ("soft_vote", "vote"),
+]
+
+
+def variant(spark: SparkSession, data_dir: str, name: str):
+    """(model, keyed fit rows, keyed test rows) of a leaderboard variant."""
+    kinds = {"tree": "tree", "tree_raw": "tree", "forest": "tree", "forest_raw": "tree", "multinomial_nb": "multinomial",
+             "gaussian_nb": "gaussian", "logistic": "logistic", "logistic_unscaled": "logistic_unscaled",
+             "knn": "logistic"}
+    if name in kinds:
+        model, _, _ = fitted(spark, data_dir, name)
+        fit_rows, test, _ = _keyed_fit_rows(spark, data_dir, kinds[name], rebalance=not name.endswith("_raw"))
+        return model, fit_rows, test
+    if name.endswith("_search"):
+        fam = {"tree_search": "tree", "gaussian_search": "gaussian", "logistic_search": "logistic",
+               "knn_search": "knn"}[name]
+        model = search_best(spark, data_dir, fam)
+        fit_rows, test, _ = _keyed_fit_rows(spark, data_dir, FAMILY_FRAME[fam])
+        return model, fit_rows, test
+    if name.startswith("adaboost_"):
+        return boosted(spark, data_dir, name.split("_", 1)[1])
+    if name.startswith("bagging_"):
+        return bagged(spark, data_dir, name.split("_", 1)[1])
+    if name == "soft_vote":
+        return voted(spark, data_dir)
+    raise KeyError(name)
+
+
+def leaderboard_table(spark: SparkSession, data_dir: str, variants=LEADERBOARD) -> DataFrame:
+    from ..operators import evaluation as ev
+    frames = []
+    for name, family in variants:
+        model, fit_rows, test = variant(spark, data_dir, name)
+        tr = model.score(fit_rows, "_rk", LABEL).withColumn("part", F.lit("train"))
+        te = model.score(test, "_rk", LABEL).withColumn("part", F.lit("test"))
+        frames.append(tr.unionByName(te).withColumn("model", F.lit(name)).withColumn("family", F.lit(family)))
+    allm = frames[0]
+    for f in frames[1:]:
+        allm = allm.unionByName(f)
+    allm = allm.cache()
+    c = ev.confusion_counts(allm, by=["model", "family", "part"])
+    train = c.filter("part = 'train'").select("model", F.col("accuracy").alias("train_accuracy"))
+    test = c.filter("part = 'test'").select("model", "family", F.col("accuracy").alias("test_accuracy"),
+                                            "precision", "recall", "f1")
+    auc = ev.roc_auc(allm.filter("part = 'test'"), "p_1", by=["model"])
+    order = spark.createDataFrame([(n, i) for i, (n, _) in enumerate(variants)], "model string, _order int")
+    out = test.join(train, "model").join(auc, "model", "left").join(order, "model")
+    from ..operators.relational import best_per_group
+    out = best_per_group(out, ["family"], "auc", "_order", out="best_in_family")
+    return out.select("model", "family", "train_accuracy", "test_accuracy",
+                      F.round(F.col("train_accuracy") - F.col("test_accuracy"), 8).alias("gap"),
+                      "precision", "recall", "f1", "auc", "best_in_family")
+
+
+def attrition_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and test accuracy, their gap, precision, recall, F1 and AUC per model, best per family."""
+    return leaderboard_table(spark, data_dir)
