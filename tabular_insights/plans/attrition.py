@@ -594,3 +594,18 @@ def leaderboard_table(spark: SparkSession, data_dir: str, variants=LEADERBOARD)
 def attrition_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test accuracy, their gap, precision, recall, F1 and AUC per model, best per family."""
     return leaderboard_table(spark, data_dir)
+
+
+# ------------------------------------------------------------------- SHAP
+def attrition_shap_values(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Each feature's contribution to each held-out employee's forest probability."""
+    from ..operators.shap import shap_values
+    model, _, test = fitted(spark, data_dir, "forest")
+    path = work_path(spark, "attrition", "forest_model", work_dir=work_dir)
+    return shap_values(spark, model.model, model.features, test, ID, path)
+
+
+def attrition_shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean absolute contribution and direction per feature over the held-out employees."""
+    from ..operators.shap import shap_summary
+    return shap_summary(attrition_shap_values(spark, data_dir))
