@@ -16,7 +16,7 @@ from ..operators import features as fx
 from ..operators.neighbours import knn_impute
 from ..operators.sampling import smote, undersample, undersample_rows
 from ..sources.tables import table_path
-from ..workspace import staged_table, work_path
+from ..workspace import source_fingerprint, staged_table, work_path
 from .workforce import CATEGORICAL_FEATURES, ID, LABEL, employee_feature_frame
 
 WORKFORCE_SOURCES = ("employees", "employee_survey", "manager_survey", "in_time", "out_time")
@@ -48,6 +48,11 @@ def _sources(data_dir: str) -> list[str]:
     return [table_path(data_dir, t) for t in WORKFORCE_SOURCES]
 
 
+def _scope(spark: SparkSession, data_dir: str) -> tuple:
+    """Memo scope: the Spark application and the version of the source files."""
+    return (spark.sparkContext.applicationId, source_fingerprint(spark, _sources(data_dir)))
+
+
 def staged_features(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The employee feature table as a stage table (built once per version of the sources)."""
     return staged_table(spark, "employee_features", _sources(data_dir),
@@ -84,7 +89,7 @@ def attrition_stratified_split(spark: SparkSession, data_dir: str, seed: int = 1
 # ------------------------------------------------------- feature sets
 def yeo_johnson_lambdas(spark: SparkSession, data_dir: str) -> dict[str, float]:
     """Lambdas of the skewed features, fitted on the modelling table (cached per source version)."""
-    key = ("yj", tuple(_sources(data_dir)))
+    key = ("yj", _scope(spark, data_dir))
     if key not in _MEMO:
         _MEMO[key] = fx.fit_yeo_johnson(model_table(spark, data_dir), SKEWED_FEATURES)
     return _MEMO[key]
@@ -105,7 +110,7 @@ def yeo_johnson_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_levels(spark: SparkSession, data_dir: str) -> dict[str, list]:
-    key = ("levels", tuple(_sources(data_dir)))
+    key = ("levels", _scope(spark, data_dir))
     if key not in _MEMO:
         _MEMO[key] = fx.sorted_levels(model_table(spark, data_dir), CATEGORICAL_FEATURES)
     return _MEMO[key]
@@ -249,7 +254,7 @@ def train_test(spark: SparkSession, data_dir: str, kind: str, rebalance: bool =
 def fitted(spark: SparkSession, data_dir: str, name: str):
     """A fitted model variant with its fit rows and test rows (memoised per source version)."""
     from ..operators import models as m
-    key = ("model", name, tuple(_sources(data_dir)))
+    key = ("model", name, _scope(spark, data_dir))
 
     def build():
         if name in ("tree", "tree_raw"):
@@ -338,7 +343,7 @@ def attrition_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..operators.explain import logistic_terms
     rows = logistic_terms("logistic", fitted(spark, data_dir, "logistic")[0])
     rows += logistic_terms("logistic_unscaled", fitted(spark, data_dir, "logistic_unscaled")[0])
-    best = _MEMO.get(("search_best", "logistic", tuple(_sources(data_dir))))
+    best = _MEMO.get(("search_best", "logistic", _scope(spark, data_dir)))
     if best is not None:
         rows += logistic_terms("logistic_search", best)
     df = spark.createDataFrame(rows, "model string, term string, coefficient double")
@@ -374,7 +379,7 @@ def _keyed_fit_rows(spark: SparkSession, data_dir: str, kind: str, rebalance: bo
 def boosted(spark: SparkSession, data_dir: str, base: str = "tree", rounds: int = 100):
     from ..operators import models as m
     from ..operators.ensembles import real_adaboost
-    key = ("boost", base, rounds, tuple(_sources(data_dir)))
+    key = ("boost", base, rounds, _scope(spark, data_dir))
 
     def build():
         kind = "tree" if base == "tree" else "logistic"
@@ -399,7 +404,7 @@ def attrition_adaboost(spark: SparkSession, data_dir: str, base: str = "tree", r
 def bagged(spark: SparkSession, data_dir: str, base: str = "tree", members: int = 100):
     from ..operators import models as m
     from ..operators.ensembles import bagging
-    key = ("bag", base, members, tuple(_sources(data_dir)))
+    key = ("bag", base, members, _scope(spark, data_dir))
 
     def build():
         kind = "tree" if base == "tree" else "logistic"
@@ -433,7 +438,7 @@ def cv_folds(spark: SparkSession, data_dir: str, kind: str, folds: int = 10, see
               "gaussian": lambda: gaussian_frame(spark, data_dir)}
     df, feats = frames[kind]()
     train = df.filter(F.col("split") == "train").drop("split")
-    key = ("folds", kind, folds, seed, tuple(_sources(data_dir)))
+    key = ("folds", kind, folds, seed, _scope(spark, data_dir))
 
     def build():
         with_folds = staged_table(spark, f"cv_folds_{kind}_{folds}_{seed}", _sources(data_dir),
@@ -487,7 +492,7 @@ def search_family(spark: SparkSession, data_dir: str, family: str, folds: int =
     rows = t.ranked_rows(spark, family, settings, scores)
     best = settings[min(range(len(settings)), key=lambda i: (-scores[i][0], i))]
     fit_rows, _ = rebalanced(spark, data_dir, FAMILY_FRAME[family])
-    _MEMO[("search_best", family, tuple(_sources(data_dir)))] = _fitter(family, feats)(
+    _MEMO[("search_best", family, _scope(spark, data_dir))] = _fitter(family, feats)(
         fit_rows.withColumn("_rk", _row_key(fit_rows)), best)
     return rows
 
@@ -503,7 +508,7 @@ def attrition_hyperparameter_search(spark: SparkSession, data_dir: str, families
 
 
 def search_best(spark: SparkSession, data_dir: str, family: str):
-    key = ("search_best", family, tuple(_sources(data_dir)))
+    key = ("search_best", family, _scope(spark, data_dir))
     if key not in _MEMO:
         search_family(spark, data_dir, family)
     return _MEMO[key]
@@ -512,7 +517,7 @@ def search_best(spark: SparkSession, data_dir: str, family: str):
 # ------------------------------------------------------ vote, leaderboard
 def voted(spark: SparkSession, data_dir: str):
     from ..operators.ensembles import AveragedModel
-    key = ("vote", tuple(_sources(data_dir)))
+    key = ("vote", _scope(spark, data_dir))
 
     def build():
         fit_rows, test, _ = _keyed_fit_rows(spark, data_dir, "logistic")
