@@ -79,9 +79,13 @@ def first_below(df: DataFrame, order: str, metric: str, threshold: float, by: Se
 
 
 def days_to_threshold(crossings: DataFrame, launches: DataFrame, by: Sequence[str], date_col: str,
-                      launch_col: str, out: str) -> DataFrame:
-    """Calendar days from launch to the crossing date."""
-    j = launches.join(crossings, list(by), "left")
+                      launch_col: str, out: str, broadcast_crossings: bool = False) -> DataFrame:
+    """Calendar days from launch to the crossing date; every launch is kept.
+
+    ``broadcast_crossings`` is for callers that bound the crossings to one
+    row per key of a small, validated key list.
+    """
+    j = launches.join(F.broadcast(crossings) if broadcast_crossings else crossings, list(by), "left")
     return j.withColumn(out, F.datediff(F.col(date_col), F.to_date(F.col(launch_col))))
 
 

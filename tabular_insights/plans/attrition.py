@@ -16,7 +16,7 @@ from ..operators import features as fx
 from ..operators.neighbours import knn_impute
 from ..operators.sampling import smote, undersample, undersample_rows
 from ..sources.tables import table_path
-from ..workspace import source_fingerprint, staged_table, work_path
+from ..workspace import source_fingerprint, staged_table, store_table, work_path
 from .workforce import CATEGORICAL_FEATURES, ID, LABEL, employee_feature_frame
 
 WORKFORCE_SOURCES = ("employees", "employee_survey", "manager_survey", "in_time", "out_time")
@@ -66,11 +66,9 @@ def model_table(spark: SparkSession, data_dir: str, work_dir: str | None = None)
 
 
 def attrition_model_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Write the modelling table under the work folder and return it."""
-    t = model_table(spark, data_dir, work_dir)
-    path = work_path(spark, "attrition", "model_table", work_dir=work_dir)
-    t.write.mode("overwrite").parquet(path)
-    return spark.read.schema(t.schema).parquet(path)
+    """Write a new version of the modelling table under the work folder and return it."""
+    return store_table(model_table(spark, data_dir, work_dir), work_path(spark, "attrition", "model_table",
+                                                                          work_dir=work_dir))
 
 
 # ------------------------------------------------------------------ split

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ..operators.aggregates import distinct_count
 from ..operators.relational import like_any, lookback_condition, salted_join
 from ..sources.tables import read_table
-from ..workspace import work_path
+from ..workspace import work_path, write_version
 from .sales import build_scooter_sales
 
 PAIR_COLUMNS = ["sales_transaction_date", "product_id", "email_id", "customer_id", "email_subject",
@@ -66,11 +66,9 @@ def sales_email_pairs(spark: SparkSession, data_dir: str, work_dir: str | None =
     sales = build_scooter_sales(read_table(spark, data_dir, "products"), read_table(spark, data_dir, "purchases"))
     pairs = pair_sales_with_emails(sales, read_table(spark, data_dir, "emails"))
     path = work_path(spark, "funnel", "sales_email_pairs", work_dir=work_dir)
-    (pairs.repartitionByRange("product_id", "sent_date")
-          .sortWithinPartitions("product_id", "sent_date")
-          .write.mode("overwrite").partitionBy("product_id").parquet(path))
-    schema = pairs.schema
-    return spark.read.schema(schema).parquet(path).select(*PAIR_COLUMNS)
+    laid_out = pairs.repartitionByRange("product_id", "sent_date").sortWithinPartitions("product_id", "sent_date")
+    version = write_version(laid_out, path, ["product_id"])
+    return spark.read.schema(pairs.schema).parquet(version).select(*PAIR_COLUMNS)
 
 
 def exclusion_filter(patterns: Mapping[int, Sequence[str]]) -> Column:

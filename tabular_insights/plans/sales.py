@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ..functions.expressions import local_time
 from ..operators import aggregates as agg
 from ..sources.tables import read_table
-from ..workspace import work_path
+from ..workspace import store_table, work_path, write_version
 
 # Scooter product ids that have a named partition in the stored sales table.
 SCOOTER_PARTITION_IDS = (1, 2, 3, 5, 7, 8, 12)
@@ -73,11 +73,10 @@ def build_scooter_sales(products: DataFrame, purchases: DataFrame,
 
 
 def write_scooter_sales(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> str:
-    """Store scooter sales partitioned by ``partition_name``; reruns overwrite."""
+    """Store a new version of scooter sales partitioned by ``partition_name``; return its path."""
     path = work_path(spark, "sales", "scooter_sales", work_dir=work_dir)
     df = build_scooter_sales(read_table(spark, data_dir, "products"), read_table(spark, data_dir, "purchases"))
-    df.write.mode("overwrite").partitionBy("partition_name").parquet(path)
-    return path
+    return write_version(df, path, ["partition_name"])
 
 
 def read_scooter_sales(spark: SparkSession, path: str) -> DataFrame:
@@ -132,9 +131,7 @@ def daily_table(sales: DataFrame) -> DataFrame:
 def daily_product_sales(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store and return the daily sales table of scooter products."""
     sales = scooter_sales(spark, data_dir, work_dir)
-    path = work_path(spark, "sales", "daily_product_sales", work_dir=work_dir)
-    daily_table(sales).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return store_table(daily_table(sales), work_path(spark, "sales", "daily_product_sales", work_dir=work_dir))
 
 
 def growth_table(daily: DataFrame) -> DataFrame:
@@ -154,9 +151,7 @@ def growth_table(daily: DataFrame) -> DataFrame:
 def launch_growth_daily(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store and return the daily growth table of scooter products."""
     daily = daily_product_sales(spark, data_dir, work_dir)
-    path = work_path(spark, "sales", "launch_growth_daily", work_dir=work_dir)
-    growth_table(daily).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return store_table(growth_table(daily), work_path(spark, "sales", "launch_growth_daily", work_dir=work_dir))
 
 
 def first_crossing(growth: DataFrame, scooters: DataFrame, threshold: float = 10.0) -> DataFrame:
@@ -164,8 +159,9 @@ def first_crossing(growth: DataFrame, scooters: DataFrame, threshold: float = 10
     crossings = agg.first_below(growth, "sale_date", "pct_weekly_increase_cumu_sales", threshold,
                                 by=["product_id"], out="first_date_below_10", value_out="growth_that_day")
     dim = scooters.select("product_id", "model", "production_start_date")
-    out = agg.days_to_threshold(crossings, F.broadcast(dim), ["product_id"], "first_date_below_10",
-                                "production_start_date", "days_to_below_10")
+    # One crossing row per scooter: at most the validated partition list.
+    out = agg.days_to_threshold(crossings, dim, ["product_id"], "first_date_below_10",
+                                "production_start_date", "days_to_below_10", broadcast_crossings=True)
     return out.select("product_id", "model", "first_date_below_10", "growth_that_day",
                       F.col("days_to_below_10").cast("int"))
 

@@ -21,7 +21,7 @@ from ..operators import evaluation as ev
 from ..operators import hypothesis, profile
 from ..operators.relational import left_join_chain, recode
 from ..sources.tables import read_table
-from ..workspace import work_path
+from ..workspace import store_table, work_path
 
 # Integer codes of the text columns of the employee table.
 ATTRITION_CODES = {"No": 0, "Yes": 1}
@@ -78,9 +78,7 @@ def attendance_rows(in_panel: DataFrame, out_panel: DataFrame) -> DataFrame:
 def attendance_long(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store and return the long attendance table."""
     rows = attendance_rows(read_table(spark, data_dir, "in_time"), read_table(spark, data_dir, "out_time"))
-    path = work_path(spark, "workforce", "attendance_long", work_dir=work_dir)
-    rows.write.mode("overwrite").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return store_table(rows, work_path(spark, "workforce", "attendance_long", work_dir=work_dir))
 
 
 def summarize_attendance(rows: DataFrame) -> DataFrame:
@@ -122,9 +120,7 @@ def employee_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def employee_features(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store and return the employee feature table; an unlisted category level fails the job."""
     f = employee_feature_frame(spark, data_dir)
-    path = work_path(spark, "workforce", "employee_features", work_dir=work_dir)
-    f.write.mode("overwrite").parquet(path)
-    return spark.read.schema(f.schema).parquet(path)
+    return store_table(f, work_path(spark, "workforce", "employee_features", work_dir=work_dir))
 
 
 def numeric_columns(f: DataFrame, exclude=(ID,)) -> list[str]:

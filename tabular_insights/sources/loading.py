@@ -2,8 +2,9 @@
 good ones as work tables and quarantine the rest with a reason.
 
 Each check is a column expression (or, for key uniqueness and references, a
-join on the key), so one pass tags every row.  Stored tables are overwritten
-on rerun, never appended, so running a load twice leaves the same tables.
+join on the key), so one pass tags every row.  A rerun writes a new version
+of each stored table and readers take the newest, so running a load twice
+leaves the same tables, never doubled rows.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..workspace import work_path
+from ..workspace import work_path, write_version
 from .tables import PANEL_ID, PANEL_TABLES, read_table
 
 FLAG_VALUES = ("t", "f")
@@ -30,10 +31,8 @@ def store_checked(spark: SparkSession, name: str, tagged: DataFrame, work_dir: s
     """Write good rows to the work table and bad rows (with ``reason``) to the quarantine table."""
     good = tagged.filter(F.col("reason").isNull()).drop("reason")
     bad = tagged.filter(F.col("reason").isNotNull())
-    good_path = work_path(spark, "tables", name, work_dir=work_dir)
-    bad_path = work_path(spark, "quarantine", name, work_dir=work_dir)
-    good.write.mode("overwrite").parquet(good_path)
-    bad.write.mode("overwrite").parquet(bad_path)
+    good_path = write_version(good, work_path(spark, "tables", name, work_dir=work_dir))
+    bad_path = write_version(bad, work_path(spark, "quarantine", name, work_dir=work_dir))
     stored = spark.read.parquet(good_path).count()
     quarantined = spark.read.parquet(bad_path).count()
     return stored + quarantined, stored, quarantined

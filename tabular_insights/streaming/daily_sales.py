@@ -7,9 +7,9 @@ Two ways to keep the daily table current:
   more than a year after their transaction, so no watermark is set and no row
   is ever dropped as late; the state is bounded by products times calendar
   days, not by purchases.  Each micro-batch writes the complete result to a
-  new version folder named by its epoch, so a replayed epoch rewrites the same
-  folder and the checkpoint makes a restart resume without losing or
-  double-counting rows.
+  fresh folder under its epoch; a replayed epoch writes the same rows again,
+  and the checkpoint makes a restart resume without losing or double-counting
+  rows.
 
 * ``daily_sales_upsert`` merges batches of purchases into a stored table.  A
   ledger records merged batch ids, so replaying a batch changes nothing and a
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import SCHEMAS, stream_path, table_path
-from ..workspace import list_children, path_exists, work_path, write_text
+from ..workspace import latest_version, list_children, new_version_name, path_exists, work_path, write_text
 
 DAILY_COLUMNS = ["product_id", "sale_date", "sales_count", "revenue"]
 
@@ -41,10 +41,14 @@ def daily_aggregate(purchases: DataFrame) -> DataFrame:
 
 
 def _latest_version(spark: SparkSession, versions_dir: str) -> str | None:
-    names = [n for n in list_children(spark, versions_dir) if n.startswith("epoch=")]
-    if not names:
-        return None
-    return f"{versions_dir}/{max(names, key=lambda n: int(n.split('=')[1]))}"
+    """Newest epoch with a committed write (each epoch holds the complete table)."""
+    names = sorted((n for n in list_children(spark, versions_dir) if n.startswith("epoch=")),
+                   key=lambda n: int(n.split("=")[1]), reverse=True)
+    for n in names:
+        done = latest_version(spark, f"{versions_dir}/{n}")
+        if done is not None:
+            return done
+    return None
 
 
 def run_daily_sales_stream(spark: SparkSession, source: str, state_dir: str,
@@ -57,7 +61,8 @@ def run_daily_sales_stream(spark: SparkSession, source: str, state_dir: str,
     versions = f"{state_dir}/versions"
 
     def write_version(batch: DataFrame, epoch: int) -> None:
-        batch.select(*DAILY_COLUMNS).write.mode("overwrite").parquet(f"{versions}/epoch={epoch:012d}")
+        batch.select(*DAILY_COLUMNS).write.mode("errorifexists").parquet(
+            f"{versions}/epoch={epoch:012d}/{new_version_name()}")
 
     query = (daily_aggregate(stream).writeStream.outputMode("complete")
              .option("checkpointLocation", f"{state_dir}/checkpoint")
@@ -112,7 +117,7 @@ def read_merged_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
     if not done:
         return None
     schema = "product_id bigint, sale_date date, sales_count bigint, revenue decimal(28,2)"
-    return spark.read.schema(schema).parquet(f"{table_dir}/versions/batch={done[-1]:012d}")
+    return spark.read.schema(schema).parquet(latest_version(spark, f"{table_dir}/versions/batch={done[-1]:012d}"))
 
 
 def merge_batch(spark: SparkSession, table_dir: str, batch_id: int, batch: DataFrame) -> bool:
@@ -127,7 +132,7 @@ def merge_batch(spark: SparkSession, table_dir: str, batch_id: int, batch: DataF
     if done and batch_id != done[-1] + 1 or not done and batch_id != 0:
         raise ValueError(f"batch {batch_id} is out of order; merged so far: {done[-3:]}")
     merged = merge_daily(read_merged_table(spark, table_dir), batch)
-    merged.write.mode("overwrite").parquet(f"{table_dir}/versions/batch={batch_id:012d}")
+    merged.write.mode("errorifexists").parquet(f"{table_dir}/versions/batch={batch_id:012d}/{new_version_name()}")
     write_text(spark, f"{table_dir}/ledger/batch={batch_id}", "merged")
     return True
 

@@ -4,8 +4,8 @@ Purchases arrive as a stream; the product catalogue and the emails are
 tables.  Each micro-batch is joined to the emails on customer_id with the
 lookback range as a residual condition.  Inside a micro-batch the join finds
 hot customers and salts them, so a fleet customer does not land in one task.
-Each epoch's pairs go to a folder named by the epoch, written with overwrite,
-so a replayed epoch after a stop rewrites the same rows instead of adding
+Each epoch's pairs go to a fresh folder under the epoch; readers take one
+committed write per epoch, so a replayed epoch after a stop never adds
 duplicates, and late purchases are matched like any other.
 """
 
@@ -48,7 +48,9 @@ def run_touch_stream(spark: SparkSession, source: str, products: DataFrame, emai
     out_dir = f"{state_dir}/pairs"
 
     def write_epoch(batch: DataFrame, epoch: int) -> None:
-        touches(batch, products, emails, days).write.mode("overwrite").parquet(f"{out_dir}/epoch={epoch:012d}")
+        from ..workspace import new_version_name
+        touches(batch, products, emails, days).write.mode("errorifexists").parquet(
+            f"{out_dir}/epoch={epoch:012d}/{new_version_name()}")
 
     (stream.writeStream.option("checkpointLocation", f"{state_dir}/checkpoint")
            .foreachBatch(write_epoch).trigger(availableNow=True).start().awaitTermination())
@@ -56,10 +58,14 @@ def run_touch_stream(spark: SparkSession, source: str, products: DataFrame, emai
 
 def read_touches(spark: SparkSession, state_dir: str) -> DataFrame:
     """All pairs emitted so far."""
-    from ..workspace import list_children
-    if not list_children(spark, f"{state_dir}/pairs"):
+    from ..workspace import latest_version, list_children
+    out_dir = f"{state_dir}/pairs"
+    # One committed write per epoch: a replayed epoch wrote the same pairs again.
+    paths = [p for p in (latest_version(spark, f"{out_dir}/{n}") for n in list_children(spark, out_dir)
+                         if n.startswith("epoch=")) if p is not None]
+    if not paths:
         return spark.createDataFrame([], TOUCH_SCHEMA)
-    return spark.read.schema(TOUCH_SCHEMA + ", epoch bigint").parquet(f"{state_dir}/pairs").select(*TOUCH_COLUMNS)
+    return spark.read.schema(TOUCH_SCHEMA).parquet(*paths).select(*TOUCH_COLUMNS)
 
 
 def email_touch_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None, days: int = 30,

@@ -35,6 +35,44 @@ def work_path(spark: SparkSession, *parts: str, work_dir: str | None = None) ->
     return "/".join([base.rstrip("/"), *parts])
 
 
+def new_version_name() -> str:
+    """A fresh, time-ordered folder name for one write."""
+    import time
+    import uuid
+    return f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_version(df, table_dir: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new version folder under ``table_dir`` and return its path.
+
+    Nothing existing is removed or replaced: a rerun adds a newer version and
+    readers take the newest committed one, so the stored table never holds
+    doubled rows and an interrupted write never hides a finished one.
+    """
+    path = f"{table_dir.rstrip('/')}/{new_version_name()}"
+    w = df.write.mode("errorifexists")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+    return path
+
+
+def latest_version(spark: SparkSession, table_dir: str) -> str | None:
+    """Newest version folder of a table that finished writing (has ``_SUCCESS``)."""
+    for name in sorted((n for n in list_children(spark, table_dir) if n.startswith("v=")), reverse=True):
+        path = f"{table_dir.rstrip('/')}/{name}"
+        if path_exists(spark, f"{path}/_SUCCESS"):
+            return path
+    return None
+
+
+def store_table(df, table_dir: str, partition_by: list[str] | None = None):
+    """Write a new version of a stored table and return a reader of it."""
+    spark = df.sparkSession
+    path = write_version(df, table_dir, partition_by)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def cut_lineage(df, name: str, work_dir: str | None = None):
     """Materialise an intermediate result so later stages do not recompute it.
 
@@ -49,9 +87,7 @@ def cut_lineage(df, name: str, work_dir: str | None = None):
         if not sc._jsc.sc().getCheckpointDir().isDefined():
             sc.setCheckpointDir(shared)
         return df.checkpoint(eager=True)
-    path = work_path(spark, "lineage", name, work_dir=work_dir)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return store_table(df, work_path(spark, "lineage", name, work_dir=work_dir))
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -93,7 +129,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(hpath, True)
+    out = fs.create(hpath, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
 
@@ -136,9 +172,8 @@ def staged_table(spark: SparkSession, name: str, source_paths: list[str], build,
     read the stored result instead of recomputing it.  The ``_SUCCESS``
     marker written by Spark on commit tells a finished stage from a partial one.
     """
-    path = work_path(spark, "stages", f"{name}_{source_fingerprint(spark, source_paths)}", work_dir=work_dir)
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        df = build()
-        df.write.mode("overwrite").parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
-    return spark.read.parquet(path)
+    table_dir = work_path(spark, "stages", f"{name}_{source_fingerprint(spark, source_paths)}", work_dir=work_dir)
+    done = latest_version(spark, table_dir)
+    if done is None:
+        return store_table(build(), table_dir)
+    return spark.read.parquet(done)

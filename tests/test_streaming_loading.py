@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tabular_insights.sources import loading
 from tabular_insights.sources.tables import SCHEMAS
 from tabular_insights.streaming import daily_sales, email_touch
+from tabular_insights.workspace import latest_version
 
 
 def _split_purchases(src: str, dest: str, parts: int) -> list[str]:
@@ -89,6 +90,6 @@ def test_sales_loader_quarantines_bad_rows(spark, tmp_path):
         out = {r["table_name"]: r for r in loading.load_sales_sources(spark, str(data), work).collect()}
     assert (out["purchases"]["rows_stored"], out["purchases"]["rows_quarantined"]) == (1, 1)
     assert (out["emails"]["rows_stored"], out["emails"]["rows_quarantined"]) == (1, 1)
-    assert spark.read.parquet(work + "/tables/purchases").count() == 1
-    reasons = [r["reason"] for r in spark.read.parquet(work + "/quarantine/emails").collect()]
+    assert spark.read.parquet(latest_version(spark, work + "/tables/purchases")).count() == 1
+    reasons = [r["reason"] for r in spark.read.parquet(latest_version(spark, work + "/quarantine/emails")).collect()]
     assert reasons == ["opened is not 't' or 'f'"]
