@@ -464,7 +464,7 @@ def _fitter(family: str, feats):
         return lambda df, s: m.random_forest(df, feats, LABEL, s["n_trees"], s["max_depth"], s["min_leaf"],
                                              s["min_split"], seed=1)
     if family == "logistic":
-        return lambda df, s: m.penalized_logistic(df, feats, LABEL, s["C"], s["penalty"])
+        return lambda df, s: m.penalized_logistic(df, feats, LABEL, s["C"], s["penalty"], n_rows=s.get("_n"))
     if family == "gaussian":
         return lambda df, s: m.gaussian_nb(df, feats, LABEL, s["var_smoothing"])
     if family == "knn":
@@ -481,7 +481,9 @@ def search_family(spark: SparkSession, data_dir: str, family: str, folds: int =
     n = SEARCH_SAMPLES[family] if n_iter == -1 else n_iter
     settings = t.sample_space(spaces[family](), n, seed)
     fold_rows, feats = cv_folds(spark, data_dir, FAMILY_FRAME[family], folds, seed)
-    if family == "gaussian":
+    if family == "tree":
+        scores = t.tree_scores(fold_rows, settings, feats, LABEL, parallelism)
+    elif family == "gaussian":
         scores = t.gaussian_scores(fold_rows, settings, feats, LABEL)
     elif family == "knn":
         scores = t.knn_scores(fold_rows, settings, feats, LABEL, "_rk")

@@ -204,3 +204,35 @@ def test_logistic_beats_majority(spark):
     acc = s.agg(F.avg((F.col("actual") == F.col("predicted")).cast("double"))).first()[0]
     assert acc > max(y.mean(), 1 - y.mean())
     assert s.filter(F.abs(F.col("p_0") + F.col("p_1") - 1) > 1e-12).count() == 0
+
+
+def test_truncated_deep_tree_equals_shallow_fit(spark):
+    from tabular_insights.operators.explain import tree_nodes_with_counts
+    from tabular_insights.operators.tuning import truncated_tree_p1
+    rng = np.random.default_rng(11)
+    X = rng.normal(size=(300, 3))
+    y = ((X[:, 0] * X[:, 1] + X[:, 2]) > 0).astype(int)
+    df = spark.createDataFrame([(i, int(t), *map(float, r)) for i, (r, t) in enumerate(zip(X, y))],
+                               "id long, y int, a double, b double, c double")
+    deep = tree_nodes_with_counts(m.decision_tree(df, ["a", "b", "c"], "y", max_depth=8, min_leaf=3).model)
+    for d in (1, 2, 4):
+        shallow = m.decision_tree(df, ["a", "b", "c"], "y", max_depth=d, min_leaf=3)
+        got = df.select("id", truncated_tree_p1(deep, ["a", "b", "c"], d).alias("p")).orderBy("id").collect()
+        exp = shallow.probability(df).orderBy("id").select("id", "_p1").collect()
+        # MLlib merges sibling leaves that predict the same class, which changes
+        # probabilities but never the predicted class the search scores.
+        assert [r["p"] > 0.5 for r in got] == [r["_p1"] > 0.5 for r in exp]
+
+
+def test_depth_hits_match_truncated_expression(spark):
+    from tabular_insights.operators.explain import tree_nodes_with_counts
+    from tabular_insights.operators.tuning import depth_hits, flatten_tree, truncated_tree_p1
+    rng = np.random.default_rng(12)
+    X = rng.normal(size=(200, 2))
+    y = (X[:, 0] > X[:, 1]).astype(int)
+    df = spark.createDataFrame([(int(t), *map(float, r)) for r, t in zip(X, y)], "y int, a double, b double")
+    tree = tree_nodes_with_counts(m.decision_tree(df, ["a", "b"], "y", max_depth=6).model)
+    hits = depth_hits(flatten_tree(tree), X, y, 6)
+    for d in range(1, 7):
+        expr = ((truncated_tree_p1(tree, ["a", "b"], d) > 0.5).cast("int") == F.col("y")).cast("int")
+        assert df.agg(F.sum(expr)).first()[0] == hits[d - 1]
