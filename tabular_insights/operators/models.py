@@ -84,10 +84,10 @@ def random_forest(train: DataFrame, features: Sequence[str], label: str, n_trees
 
 def logistic_regression(train: DataFrame, features: Sequence[str], label: str, reg: float = 0.0,
                         l1_ratio: float = 0.0, weight: str | None = None, max_iter: int = 200,
-                        standardize: bool = True) -> SparkClassifier:
+                        standardize: bool = True, tol: float = 1e-9) -> SparkClassifier:
     """Maximum-likelihood logistic regression with intercept (penalised when ``reg > 0``)."""
     est = LogisticRegression(regParam=reg, elasticNetParam=l1_ratio, maxIter=max_iter, family="binomial",
-                             standardization=standardize, tol=1e-9)
+                             standardization=standardize, tol=tol)
     return _fit(est, train, features, label, weight)
 
 
@@ -96,7 +96,7 @@ def penalized_logistic(train: DataFrame, features: Sequence[str], label: str, c:
     """L1 or L2 logistic regression with inverse strength ``c`` (regParam = 1 / (c * n))."""
     n = n_rows if n_rows is not None else train.count()
     return logistic_regression(train, features, label, reg=1.0 / (c * n), l1_ratio=1.0 if penalty == "l1" else 0.0,
-                               standardize=False)
+                               standardize=False, max_iter=100, tol=1e-6)
 
 
 def multinomial_nb(train: DataFrame, features: Sequence[str], label: str, alpha: float = 0.01) -> SparkClassifier:

@@ -473,7 +473,7 @@ def _fitter(family: str, feats):
 
 
 def search_family(spark: SparkSession, data_dir: str, family: str, folds: int = 10, seed: int = 1,
-                  n_iter: int | None = -1, parallelism: int = 8) -> DataFrame:
+                  n_iter: int | None = -1, parallelism: int = 16) -> DataFrame:
     """Cross-validated accuracy of the family's settings; refits the best on all training rows."""
     from ..operators import tuning as t
     spaces = {"tree": t.tree_space, "forest": t.forest_space, "gaussian": t.gaussian_space,
