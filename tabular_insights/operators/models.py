@@ -55,8 +55,14 @@ class SparkClassifier:
         return _scored(self.probability(df), id_col, label, F.col("_p1"))
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Give a fit at least one partition per core; a large table already has more."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def _fit(estimator, train: DataFrame, features: Sequence[str], label: str, weight: str | None = None):
-    data = assemble(train.withColumn("_label", F.col(label).cast("double")), features)
+    data = _spread(assemble(train.withColumn("_label", F.col(label).cast("double")), features))
     est = estimator.setFeaturesCol("features").setLabelCol("_label")
     if weight:
         est = est.setWeightCol(weight)
@@ -74,11 +80,16 @@ def decision_tree(train: DataFrame, features: Sequence[str], label: str, max_dep
 
 def random_forest(train: DataFrame, features: Sequence[str], label: str, n_trees: int = 500,
                   max_depth: int = MAX_TREE_DEPTH, min_leaf: int = 1, min_split: int = 2, seed: int = 1,
-                  subset: str = "sqrt", max_bins: int = 256, bootstrap: bool = True) -> SparkClassifier:
-    """Bootstrap forest; ``subset='all'`` makes it bagged trees."""
+                  subset: str = "sqrt", max_bins: int = 64, bootstrap: bool = True) -> SparkClassifier:
+    """Bootstrap forest; ``subset='all'`` makes it bagged trees.
+
+    Node ids are cached per row (faster for deep trees) and more nodes are
+    split per pass over the data than MLlib's default.
+    """
     est = RandomForestClassifier(numTrees=n_trees, maxDepth=min(max_depth, MAX_TREE_DEPTH), maxBins=max_bins,
                                  minInstancesPerNode=max(min_leaf, math.ceil(min_split / 2)),
-                                 featureSubsetStrategy=subset, bootstrap=bootstrap, seed=seed, impurity="gini")
+                                 featureSubsetStrategy=subset, bootstrap=bootstrap, seed=seed, impurity="gini",
+                                 cacheNodeIds=True, maxMemoryInMB=1024)
     return _fit(est, train, features, label)
 
 
