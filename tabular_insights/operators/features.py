@@ -109,6 +109,20 @@ def sorted_levels(df: DataFrame, cols: Sequence[str], numeric: bool = True) -> d
     return {c: sorted(v) for c, v in out.items()}
 
 
+def as_categorical(df: DataFrame, cols: Sequence[str], numeric: bool = True, max_levels: int = 10_000) -> DataFrame:
+    """Mark columns as categorical: their sorted levels are stored in the column metadata.
+
+    The level lists reach the driver, so a column with more than
+    ``max_levels`` distinct values fails instead of being marked.
+    """
+    levels = sorted_levels(df, cols, numeric)
+    too_many = [c for c, lv in levels.items() if len(lv) > max_levels]
+    if too_many:
+        raise ValueError(f"too many levels to treat as categorical: {too_many}")
+    return df.select(*[F.col(c).alias(c, metadata={"levels": [level_text(v) for v in levels[c]]}) if c in levels
+                       else F.col(c) for c in df.columns])
+
+
 def level_text(v) -> str:
     if isinstance(v, float) and v == math.floor(v):
         return str(int(v))

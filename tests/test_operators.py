@@ -236,3 +236,20 @@ def test_depth_hits_match_truncated_expression(spark):
     for d in range(1, 7):
         expr = ((truncated_tree_p1(tree, ["a", "b"], d) > 0.5).cast("int") == F.col("y")).cast("int")
         assert df.agg(F.sum(expr)).first()[0] == hits[d - 1]
+
+
+def test_io_helpers(spark, tmp_path):
+    from tabular_insights.sources import io
+    p = tmp_path / "x.csv"
+    # Made-up rows for the test, with a blank first header and missing-value tokens.
+    p.write_text(",a,b\n1,NA,2\n2,3,\n")
+    df = io.read_csv(spark, str(p))
+    assert df.columns == ["_c0", "a", "b"]
+    assert [tuple(r) for r in df.collect()] == [("1", None, "2"), ("2", "3", None)]
+    t = spark.createDataFrame([(1,), (2,), (7,)], "k int")
+    stored = io.write_list_partitioned(t, "k", {"low": [1, 2], "high": [7]}, str(tmp_path / "t"))
+    assert sorted(r["partition_name"] for r in stored.collect()) == ["high", "low", "low"]
+    with pytest.raises(Exception):
+        io.write_list_partitioned(spark.createDataFrame([(9,)], "k int"), "k", {"low": [1]}, str(tmp_path / "u"))
+    cat = fx.as_categorical(spark.createDataFrame([(10,), (1,), (3,)], "d int"), ["d"])
+    assert cat.schema["d"].metadata["levels"] == ["1", "3", "10"]
