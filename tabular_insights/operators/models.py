@@ -46,10 +46,17 @@ class SparkClassifier:
         self.features = list(features)
 
     def probability(self, df: DataFrame) -> DataFrame:
-        """Rows with ``_p1`` added."""
-        out = self.model.transform(assemble(df, self.features))
-        return out.withColumn("_p1", vector_to_array("probability")[1]).drop("features", "probability",
-                                                                              "rawPrediction", "prediction")
+        """Rows with ``_p1`` added.
+
+        Only the probability column is produced, so the model is evaluated
+        once per row (raw scores and predictions would each evaluate it again).
+        """
+        model = self.model.copy()
+        model.setPredictionCol("")
+        if model.hasParam("rawPredictionCol"):
+            model.setRawPredictionCol("")
+        out = model.transform(assemble(df, self.features))
+        return out.withColumn("_p1", vector_to_array("probability")[1]).drop("features", "probability")
 
     def score(self, df: DataFrame, id_col: str, label: str) -> DataFrame:
         return _scored(self.probability(df), id_col, label, F.col("_p1"))
@@ -61,8 +68,10 @@ def _spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def _fit(estimator, train: DataFrame, features: Sequence[str], label: str, weight: str | None = None):
-    data = _spread(assemble(train.withColumn("_label", F.col(label).cast("double")), features))
+def _fit(estimator, train: DataFrame, features: Sequence[str], label: str, weight: str | None = None,
+         spread: bool = False):
+    data = assemble(train.withColumn("_label", F.col(label).cast("double")), features)
+    data = _spread(data) if spread else data
     est = estimator.setFeaturesCol("features").setLabelCol("_label")
     if weight:
         est = est.setWeightCol(weight)
@@ -90,7 +99,7 @@ def random_forest(train: DataFrame, features: Sequence[str], label: str, n_trees
                                  minInstancesPerNode=max(min_leaf, math.ceil(min_split / 2)),
                                  featureSubsetStrategy=subset, bootstrap=bootstrap, seed=seed, impurity="gini",
                                  cacheNodeIds=True, maxMemoryInMB=1024)
-    return _fit(est, train, features, label)
+    return _fit(est, train, features, label, spread=True)
 
 
 def logistic_regression(train: DataFrame, features: Sequence[str], label: str, reg: float = 0.0,
