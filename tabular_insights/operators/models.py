@@ -158,10 +158,10 @@ def gaussian_nb(train: DataFrame, features: Sequence[str], label: str, var_smoot
     eps = var_smoothing * m["max_var"]
     jll = {}
     for cls in (0, 1):
-        prior = m["count"][cls] / m["n"]
-        terms = [F.lit(math.log(prior))]
+        prior = m["count"][cls] / m["n"] if m["n"] else 0.0
+        terms = [F.lit(math.log(prior) if prior > 0 else -1e300)]
         for c in features:
-            mu, var = m["mean"][cls][c], m["var"][cls][c] + eps
+            mu, var = m["mean"][cls][c], max(m["var"][cls][c] + eps, 1e-300)
             terms.append(F.lit(-0.5 * math.log(2 * math.pi * var)) -
                          (F.col(c).cast("double") - F.lit(mu)) ** 2 / F.lit(2 * var))
         jll[cls] = sum(terms[1:], terms[0])
@@ -183,6 +183,12 @@ def class_moments(train: DataFrame, features: Sequence[str], label: str) -> dict
         out["n"] += r["_n"]
         out["mean"][cls] = {c: r[f"m_{c}"] for c in features}
         out["var"][cls] = {c: r[f"v_{c}"] or 0.0 for c in features}
+    for cls in (0, 1):
+        # A class absent from the rows gets zero prior weight.
+        if cls not in out["count"]:
+            out["count"][cls] = 0
+            out["mean"][cls] = {c: 0.0 for c in features}
+            out["var"][cls] = {c: 1.0 for c in features}
     return out
 
 

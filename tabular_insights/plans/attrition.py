@@ -442,8 +442,10 @@ def cv_folds(spark: SparkSession, data_dir: str, kind: str, folds: int = 10, see
         with_folds = staged_table(spark, f"cv_folds_{kind}_{folds}_{seed}", _sources(data_dir),
                                   lambda: fx.stratified_folds(train, ID, LABEL, folds, seed))
         cats = list(CATEGORICAL_FEATURES) if kind == "tree" else []
+        # With fewer training rows than folds some folds are empty; they are skipped.
+        filled = {r["fold"] for r in with_folds.groupBy("fold").count().collect() if r["count"] > 0}
         out = []
-        for f in range(folds):
+        for f in sorted(filled):
             fit_rows = staged_table(
                 spark, f"cv_fit_{kind}_{folds}_{seed}_{f}", _sources(data_dir),
                 lambda f=f: smote(with_folds.filter(F.col("fold") != f).drop("fold"), feats, LABEL, ID,
