@@ -232,11 +232,14 @@ class KNNClassifier:
     def __init__(self, train: DataFrame, features: Sequence[str], label: str, id_col: str, k: int = 5):
         self.train, self.features, self.label, self.id_col, self.k = train, list(features), label, id_col, k
 
-    def votes(self, df: DataFrame, ks: Sequence[int] | None = None) -> DataFrame:
-        """Share of class 1 among the nearest k for each k in ``ks`` (one search for all)."""
+    def votes(self, df: DataFrame, ks: Sequence[int] | None = None, query_id: str | None = None) -> DataFrame:
+        """Share of class 1 among the nearest k for each k in ``ks`` (one search for all).
+
+        Query rows are keyed by ``query_id`` (default: the training key column name).
+        """
         ks = list(ks or [self.k])
         kmax = max(ks)
-        q = df.select(F.col(self.id_col).alias("_q"), *self.features)
+        q = df.select(F.col(query_id or self.id_col).alias("_q"), *self.features)
         r = self.train.select(F.col(self.id_col).alias("_r"), *self.features, F.col(self.label).alias("_y"))
         nb = nearest(q, r, "_q", "_r", self.features, kmax)
         j = nb.join(r.select(F.col("_r").alias("neighbour_id"), "_y"), "neighbour_id")
@@ -244,6 +247,6 @@ class KNNClassifier:
                                      for k in ks])
 
     def score(self, df: DataFrame, id_col: str, label: str) -> DataFrame:
-        v = self.votes(df)
+        v = self.votes(df, query_id=id_col)
         j = df.join(v.withColumnRenamed("_q", id_col), id_col)
         return _scored(j, id_col, label, F.col(f"k{self.k}"))

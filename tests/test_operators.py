@@ -253,3 +253,10 @@ def test_io_helpers(spark, tmp_path):
         io.write_list_partitioned(spark.createDataFrame([(9,)], "k int"), "k", {"low": [1]}, str(tmp_path / "u"))
     cat = fx.as_categorical(spark.createDataFrame([(10,), (1,), (3,)], "d int"), ["d"])
     assert cat.schema["d"].metadata["levels"] == ["1", "3", "10"]
+
+
+def test_knn_scores_rows_keyed_differently(spark):
+    train = spark.createDataFrame([(1, 0, 0.0), (2, 1, 1.0), (3, 1, 2.0)], "_rid long, y int, a double")
+    test = spark.createDataFrame([(10, 1, 1.9)], "_rk long, y int, a double")
+    r = m.KNNClassifier(train, ["a"], "y", "_rid", k=1).score(test, "_rk", "y").first()
+    assert r["_rk"] == 10 and r["p_1"] == 1.0
