@@ -56,7 +56,9 @@ class SparkClassifier:
         if model.hasParam("rawPredictionCol"):
             model.setRawPredictionCol("")
         out = model.transform(assemble(df, self.features))
-        return out.withColumn("_p1", vector_to_array("probability")[1]).drop("features", "probability")
+        # A model fitted on rows of class 0 only has a one-element probability vector.
+        p1 = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
+        return out.withColumn("_p1", p1).drop("features", "probability")
 
     def score(self, df: DataFrame, id_col: str, label: str) -> DataFrame:
         return _scored(self.probability(df), id_col, label, F.col("_p1"))
