@@ -24,6 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return out if only_larger else out.union(least.select("a", F.col("least").alias("b")))
 
     stars = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    stars = cut_lineage(stars, "component_edges")  # each round reads its edges several times
     state = None
     while True:
         both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
