@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.distributions import chi2_sf, normal_cdf, normal_ppf, normal_quantile, t_ppf, t_two_sided
+from ..functions.distributions import chi2_sf, normal_cdf, normal_ppf, normal_quantile, normal_sf, t_ppf, t_two_sided
 from .aggregates import crosstab
 from .ranking import value_offsets
 
@@ -34,6 +34,7 @@ def chi_square_test(df: DataFrame, features: Sequence[str], label: str, alpha: f
     cells = (cells
              .withColumn("_row", F.sum("count").over(Window.partitionBy("column_name", "level")))
              .withColumn("_col", F.sum("count").over(Window.partitionBy("column_name", label)))
+             .where("_row > 0 and _col > 0")  # levels and classes that this column's own rows hold
              .withColumn("_n", F.sum("count").over(w_col))
              .withColumn("_levels", F.size(F.collect_set("level").over(w_col)))
              .withColumn("_classes", F.size(F.collect_set(label).over(w_col))))
@@ -86,7 +87,7 @@ def shapiro_wilk_p(w: float, n: int) -> float | None:
         ln = math.log(n)
         m = -1.5861 - 0.31082 * ln - 0.083751 * ln ** 2 + 0.0038915 * ln ** 3
         s = math.exp(-0.4803 - 0.082676 * ln + 0.0030302 * ln ** 2)
-    return 1.0 - normal_cdf((y - m) / s)
+    return normal_sf((y - m) / s)
 
 
 def _sw_extremes(n: int, mtm: float) -> tuple[float, float, float]:

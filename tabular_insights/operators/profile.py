@@ -120,7 +120,9 @@ def describe_categorical(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def _bins(value: Column, lo: Column, hi: Column, bins: int) -> Column:
     width = (hi - lo) / F.lit(float(bins))
-    raw = F.floor((value - lo) / width)
+    near = F.floor((value - lo) / width)
+    # The quotient can round past an edge, so the bin is held against its own edges.
+    raw = F.when(value < lo + near * width, near - 1).when(value >= lo + (near + 1) * width, near + 1).otherwise(near)
     return F.when(hi == lo, F.lit(0)).otherwise(F.least(raw, F.lit(bins - 1))).cast("int")
 
 

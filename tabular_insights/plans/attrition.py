@@ -9,7 +9,7 @@ split, so test rows never inform a fit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import features as fx
@@ -284,11 +284,12 @@ def _row_key(df: DataFrame):
     """A stable numeric key for fit rows, including synthetic rows without an id.
 
     Original rows keep their id; synthetic rows get a negative key from a hash
-    of their values, which is reproducible and independent of partitioning.
+    of their values, which is reproducible and independent of partitioning;
+    equal rows are numbered, so no two share a key.
     """
     vals = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns if c != ID]
     h = F.conv(F.substring(F.md5(F.concat_ws("|", *vals)), 1, 15), 16, 10).cast("long")
-    return F.when(F.col(ID).isNotNull(), F.col(ID)).otherwise(-h - 1)
+    return F.when(F.col(ID).isNotNull(), F.col(ID)).otherwise(-h - F.row_number().over(Window.partitionBy(F.col(ID), h).orderBy(h)))
 
 
 def _scored_test(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -51,11 +51,12 @@ def scooter_dimension(products: DataFrame, partition_ids: Iterable[int] = SCOOTE
         F.when(F.count(F.lit(1)).over(same_model) > 1,
                F.concat(base, F.lit("_"), F.year("production_start_date").cast("string")))
         .otherwise(base))
+    # The check sits in the join key, which no plan can drop.
     checked = named.withColumn(
-        "partition_name",
-        F.when(F.col("product_id").isin(ids), F.col("partition_name"))
+        "product_id",
+        F.when(F.col("product_id").isin(ids), F.col("product_id"))
         .otherwise(F.raise_error(F.concat(F.lit("scooter without a partition: product_id "),
-                                          F.col("product_id").cast("string")))))
+                                          F.col("product_id").cast("string"))).cast("bigint")))
     return checked
 
 

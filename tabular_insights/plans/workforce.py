@@ -352,9 +352,10 @@ FROM ({_long_sql(PLOTTED_FEATURES, True)}) l WHERE value IS NOT NULL GROUP BY co
 EMPLOYEE_HISTOGRAMS_SQL = f"""
 WITH l AS (SELECT * FROM ({_long_sql(PLOTTED_FEATURES, True)}) z WHERE value IS NOT NULL),
 r AS (SELECT grp, column_name, min(value) AS lo, max(value) AS hi FROM l GROUP BY ALL),
-b AS (SELECT l.grp, l.column_name,
-             CASE WHEN r.hi = r.lo THEN 0 ELSE least(CAST(floor((l.value - r.lo) / ((r.hi - r.lo) / 50.0)) AS INTEGER), 49) END AS bin
-      FROM l JOIN r USING (grp, column_name)),
+e AS (SELECT r.*, CAST(i AS INTEGER) AS bin, lo + i * ((hi - lo) / 50.0) AS lower, lo + (i + 1) * ((hi - lo) / 50.0) AS upper
+      FROM r, range(50) t(i)),
+b AS (SELECT l.grp, l.column_name, e.bin FROM l JOIN e ON l.grp = e.grp AND l.column_name = e.column_name
+      AND CASE WHEN e.hi = e.lo THEN e.bin = 0 ELSE l.value >= e.lower AND (l.value < e.upper OR e.bin = 49) END),
 c AS (SELECT grp, column_name, bin, count(*) AS n FROM b GROUP BY ALL),
 g AS (SELECT r.*, CAST(i AS INTEGER) AS bin FROM r, range(50) t(i))
 SELECT g.column_name, g.grp, g.bin, g.lo + g.bin * ((g.hi - g.lo) / 50.0) AS lower,

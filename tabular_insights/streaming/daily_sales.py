@@ -19,6 +19,7 @@ Two ways to keep the daily table current:
 from __future__ import annotations
 
 import hashlib
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,9 +121,20 @@ def read_merged_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.schema(schema).parquet(latest_version(spark, f"{table_dir}/versions/batch={done[-1]:012d}"))
 
 
-def merge_batch(spark: SparkSession, table_dir: str, batch_id: int, batch: DataFrame) -> bool:
+def merged_rows(spark: SparkSession, table_dir: str) -> dict[str, int]:
+    """How many rows of each source file the table already holds."""
+    done = merged_batches(spark, table_dir)
+    if not done:
+        return {}
+    return json.loads(spark.read.text(f"{table_dir}/ledger/batch={done[-1]}", wholetext=True).first()[0])
+
+
+def merge_batch(spark: SparkSession, table_dir: str, batch_id: int, batch: DataFrame,
+                rows_after: dict[str, int] | None = None) -> bool:
     """Merge one batch unless the ledger already holds it; True when merged now.
 
+    ``rows_after`` says how many rows of each source file are merged with this batch.
+
     The merged table is written as a new version and the ledger entry is
     written after it, so a stop between the two only repeats the write.
     """
@@ -133,49 +145,40 @@ def merge_batch(spark: SparkSession, table_dir: str, batch_id: int, batch: DataF
         raise ValueError(f"batch {batch_id} is out of order; merged so far: {done[-3:]}")
     merged = merge_daily(read_merged_table(spark, table_dir), batch)
     merged.write.mode("errorifexists").parquet(f"{table_dir}/versions/batch={batch_id:012d}/{new_version_name()}")
-    write_text(spark, f"{table_dir}/ledger/batch={batch_id}", "merged")
+    write_text(spark, f"{table_dir}/ledger/batch={batch_id}", json.dumps(rows_after or {}))
     return True
 
 
-def numbered_purchases(spark: SparkSession, source: str) -> DataFrame:
-    """Purchases with their position in file order (file path, then row within the file).
-
-    Per-file row counts are one small row per file, so the offsets are exact
-    and computed without moving rows.
-    """
-    raw = spark.read.schema(SCHEMAS["purchases"]).parquet(source)
-    rows = raw.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    counts = rows.groupBy("_file").count().orderBy("_file").collect()
-    offsets, total = [], 0
-    for r in counts:
-        offsets.append((r["_file"], total))
-        total += int(r["count"])
-    off = spark.createDataFrame(offsets, "_file string, _offset bigint")
-    # One row per input file: a small, bounded side.
-    return rows.join(F.broadcast(off), "_file").withColumn("position", F.col("_offset") + F.col("_row")) \
-               .drop("_file", "_row", "_offset")
-
-
 def upsert_in_batches(spark: SparkSession, source: str, table_dir: str, batch_size: int,
                       stop_after: int | None = None) -> DataFrame | None:
-    """Split the source into consecutive batches in file order and merge each in turn.
+    """Merge the source's rows that the table doesn't hold yet, ``batch_size`` at a time.
 
-    Already merged batches are skipped, so a rerun resumes from the first
-    unmerged one; ``stop_after`` merges at most that many batches (a planned stop).
+    The ledger knows how far each file has been merged, so new files count
+    whatever their names and a part-filled last batch loses nothing.  A rerun
+    resumes from the first unmerged row; ``stop_after`` merges at most that
+    many batches (a planned stop).
     """
-    numbered = numbered_purchases(spark, source).withColumn(
-        "batch_id", F.floor(F.col("position") / F.lit(batch_size)).cast("bigint"))
-    n_rows = numbered.count()
-    n_batches = (n_rows + batch_size - 1) // batch_size
-    merged_now = 0
-    for b in range(n_batches):
-        if stop_after is not None and merged_now >= stop_after:
-            break
-        if b in merged_batches(spark, table_dir):
-            continue
-        batch = numbered.filter(F.col("batch_id") == b).drop("position", "batch_id")
-        if merge_batch(spark, table_dir, b, batch):
-            merged_now += 1
+    rows = spark.read.schema(SCHEMAS["purchases"]).parquet(source).select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    done = merged_rows(spark, table_dir)
+    # One entry per file.
+    open_files = [(r["_file"], done.get(r["_file"], 0), r["count"])
+                  for r in rows.groupBy("_file").count().orderBy("_file").collect() if r["count"] > done.get(r["_file"], 0)]
+    next_batch, merged_now = len(merged_batches(spark, table_dir)), 0
+    while open_files and (stop_after is None or merged_now < stop_after):
+        taken, room = [], batch_size
+        while open_files and room:
+            name, first, count = open_files.pop(0)
+            last = min(count, first + room)
+            taken.append((name, first, last))
+            room -= last - first
+            if last < count:
+                open_files.insert(0, (name, last, count))
+        done |= {name: last for name, _, last in taken}
+        ranges = spark.createDataFrame(taken, "_file string, _first bigint, _last bigint")
+        batch = rows.join(F.broadcast(ranges), "_file").where("_row >= _first and _row < _last")
+        merge_batch(spark, table_dir, next_batch + merged_now, batch.drop("_file", "_row", "_first", "_last"), done)
+        merged_now += 1
     return read_merged_table(spark, table_dir)
 
 

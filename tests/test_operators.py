@@ -260,3 +260,36 @@ def test_knn_scores_rows_keyed_differently(spark):
     test = spark.createDataFrame([(10, 1, 1.9)], "_rk long, y int, a double")
     r = m.KNNClassifier(train, ["a"], "y", "_rid", k=1).score(test, "_rk", "y").first()
     assert r["_rk"] == 10 and r["p_1"] == 1.0
+
+
+def test_histogram_bins_hold_their_own_edges(spark):
+    from tabular_insights.operators.profile import histogram
+    values = [11.0 + 0.28 * i for i in range(51)] + [18.0, 25.0]
+    out = histogram(spark.createDataFrame([("all", "x", v) for v in values], "grp string, column_name string, value double"))
+    for r in out.collect():
+        inside = sum(r["lower"] <= v and (v < r["upper"] or r["bin"] == 49) for v in values)
+        assert r["count"] == inside
+
+
+def test_chi_square_ignores_a_class_without_values(spark):
+    from tabular_insights.operators.hypothesis import chi_square_test
+    rows = [("a", "x", 0), ("b", "x", 0), ("a", "y", 1), ("b", "z", 2), ("a", "z", 2)] + [(None, "z", 1)] * 3
+    out = {r["column_name"]: r for r in chi_square_test(
+        spark.createDataFrame([(None if c == 1 else a, b, c) for a, b, c in rows], "p string, q string, c int"), ["p", "q"], "c").collect()}
+    assert out["p"]["dof"] == 1 and out["q"]["dof"] == 4 and out["p"]["p_value"] is not None
+
+
+def test_shapiro_wilk_p_value_stays_above_zero():
+    from tabular_insights.operators.hypothesis import shapiro_wilk_p
+    assert 0 < shapiro_wilk_p(0.6, 400) < 1e-20
+
+
+def test_unknown_scooter_fails_plans_that_use_only_its_key(spark):
+    import datetime
+    from decimal import Decimal
+    from tabular_insights.plans.sales import scooter_dimension
+    # A made-up scooter that has no partition.
+    products = spark.createDataFrame([(99, "Made Up", "scooter", Decimal("1.00"), datetime.datetime(2020, 1, 1))],
+                                     "product_id bigint, model string, product_type string, base_msrp decimal(18,2), production_start_date timestamp_ntz")
+    with pytest.raises(Exception, match="without a partition"):
+        scooter_dimension(products).select("product_id").collect()

@@ -51,12 +51,24 @@ def test_upsert_restart_and_replay(spark, sf001, tmp_path):
     assert daily_sales.merged_batches(spark, table_dir) == [0, 1]
     out = daily_sales.upsert_in_batches(spark, src, table_dir, batch_size=1000)
     assert sorted(out.collect()) == _batch_daily(spark, src)
-    numbered = daily_sales.numbered_purchases(spark, src)
-    replay = numbered.filter(F.floor(F.col("position") / 1000) == 0).drop("position")
+    replay = spark.read.parquet(src).limit(1000)
     assert not daily_sales.merge_batch(spark, table_dir, 0, replay)
     assert sorted(daily_sales.read_merged_table(spark, table_dir).collect()) == _batch_daily(spark, src)
 
 
+def test_upsert_counts_files_appended_in_any_name_order(spark, sf001, tmp_path):
+    rows = spark.read.parquet(os.path.join(sf001, "purchases.parquet")).coalesce(1)
+    source, table_dir = str(tmp_path / "purchases"), str(tmp_path / "daily")
+    for name, part in (("m", rows.limit(1500)), ("a", rows.offset(1500).limit(700)), ("z", rows.offset(2200).limit(900))):
+        part.coalesce(1).write.parquet(f"{tmp_path}/{name}")
+        [file] = (tmp_path / name).glob("part-*.parquet")
+        os.makedirs(source, exist_ok=True)
+        shutil.copy(file, f"{source}/{name}.parquet")
+        spark.catalog.refreshByPath(source)
+        out = daily_sales.upsert_in_batches(spark, source, table_dir, batch_size=1000)
+        assert sorted(out.collect()) == _batch_daily(spark, source)
+
+
 def test_touch_stream_matches_batch(spark, sf001, tmp_path):
     out = email_touch.email_touch_stream(spark, sf001, work_dir=str(tmp_path))
     again = email_touch.email_touch_stream(spark, sf001, work_dir=str(tmp_path))
