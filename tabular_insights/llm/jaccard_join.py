@@ -35,7 +35,6 @@ TEXTS_AT_ONCE = 500
 BLOCK = 3000
 CELL = 200
 PIVOTS = 4
-SPARE_PARTS = 2
 REMEMBERED = 500_000
 
 
@@ -83,12 +82,16 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     keys = []
     for size_class in (own, own + 1):
         largest = math.ceil(least ** -(size_class + 1)) + 1
-        parts = math.floor(2 * (1 - least) / (1 + least) * largest) + 1 + SPARE_PARTS
+        needed = math.floor(2 * (1 - least) / (1 + least) * largest) + 1
+        # As many spare parts as the smallest set of this class is likely to leave empty.
+        empty_parts = needed * math.exp(-least ** (1 - size_class) / needed)
+        spare = math.ceil(empty_parts + 4 * math.sqrt(empty_parts)) + 1
+        parts = needed + spare
         part = (mixed(shingles) >> np.uint64(20)) % np.uint64(parts)
         order = np.argsort(part, kind="stable")
         found, starts = np.unique(part[order], return_index=True)
         sums = np.add.reduceat(mixed(shingles[order] + np.uint64(1)), starts)
-        if parts - len(found) > SPARE_PARTS:
+        if parts - len(found) > spare:
             empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), found)
             found, sums = np.concatenate([found, empty]), np.concatenate([sums, np.zeros(len(empty), np.uint64)])
         keys.append(mixed(sums + mixed(found + np.uint64(size_class << 32))))
