@@ -6,8 +6,8 @@ from each other, where no pivot tells them apart.  So the join has two steps:
 
 1. Documents meet by parts.  A document's shingles fall by hash into more
    parts than a linked pair can have differing shingles, so two linked
-   documents agree on a whole part.  Those that do, directly or through
-   others, form a region.
+   documents agree on some whole parts.  Those that agree on as many as a
+   linked pair must, directly or through others, form a region.
 2. Within a region, pivots create Voronoi cells.  A document also enters every
    cell whose pivot is at most twice the largest distance of a link farther
    than its own, so each linked pair shares a cell.  Cells join recursively,
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -36,6 +37,7 @@ BLOCK = 3000
 CELL = 200
 PIVOTS = 4
 REMEMBERED = 500_000
+CROWD = 32
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -67,19 +69,23 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
         yield np.unique(total)
 
 
-def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+def part_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, list[int]]:
     """Keys of which two linked documents share at least one, whatever their sizes.
 
     Linked sizes differ by the factor ``percent`` / 100 at most, so they lie in
     the same size class or in neighbouring ones, and every document is cut up
-    for its own class and the next.  Spare parts make up for empty ones; only
-    a set with more empty parts than that needs keys for them too.
+    for its own class and the next.  A pair meets in the larger one's class; a
+    key's last bit tells even classes from odd ones.  Spare parts make up for
+    empty ones; only a set with more empty parts than that needs keys for them too.
+
+    The numbers beside the keys are the size class, the filled parts in it and
+    in the next, and for both how many parts any linked document shares.
     """
     n, least = len(shingles), percent / 100
     if n * 100 < percent * (n + 1) and (n - 1) * 100 < percent * n:
-        return np.empty(0, np.uint64)  # only an equal set is close enough
+        return np.empty(0, np.uint64), []  # only an equal set is close enough
     own = math.floor(math.log(n) / -math.log(least) + 1e-9)
-    keys = []
+    keys, filled, shared = [], [], []
     for size_class in (own, own + 1):
         largest = math.ceil(least ** -(size_class + 1)) + 1
         needed = math.floor(2 * (1 - least) / (1 + least) * largest) + 1
@@ -91,11 +97,77 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         order = np.argsort(part, kind="stable")
         found, starts = np.unique(part[order], return_index=True)
         sums = np.add.reduceat(mixed(shingles[order] + np.uint64(1)), starts)
+        filled.append(len(found))
+        most_differing = (n + min(n * 100 // percent, largest)) * (100 - percent) // (100 + percent)
+        shared.append(max(1, len(found) - most_differing))
         if parts - len(found) > spare:
             empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), found)
             found, sums = np.concatenate([found, empty]), np.concatenate([sums, np.zeros(len(empty), np.uint64)])
-        keys.append(mixed(sums + mixed(found + np.uint64(size_class << 32))))
-    return np.concatenate(keys)
+        key = mixed(sums + mixed(found + np.uint64(size_class << 32)))
+        keys.append(key >> np.uint64(1) << np.uint64(1) | np.uint64(size_class % 2))
+    return np.concatenate(keys), [own, *filled, *shared]
+
+
+def meetings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often sets meet under the same key; rows (key, mark) arrive in order.
+
+    Sets under a key shared by up to CROWD of them meet in pairs.  Under any
+    other key each set, the first included, meets the first one (``crowded``).
+    """
+    key, mark, last, crowd = np.empty(0, np.int64), np.empty(0, np.int64), None, None
+    for batch in chain(batches, [None]):
+        if batch is not None and batch.num_rows:
+            new_key, new_mark = batch.column("key").to_numpy(), batch.column("mark").to_numpy()
+            fresh = np.concatenate([[last != (new_key[0], new_mark[0])], (new_key[1:] != new_key[:-1]) | (new_mark[1:] != new_mark[:-1])])
+            last = new_key[-1], new_mark[-1]
+            key, mark = np.concatenate([key, new_key[fresh]]), np.concatenate([mark, new_mark[fresh]])
+        if not len(key):
+            continue
+        begins = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        sizes = np.diff(np.append(begins, len(key)))
+        first, crowded = mark[begins], sizes > CROWD
+        if crowd and crowd[0] == key[0]:
+            first[0], crowded[0] = crowd[1], True
+        if crowded[-1]:
+            crowd = key[-1], first[-1]
+        # The last key's sets wait for the next batch, unless they are a crowd already.
+        end = len(key) if batch is None or crowded[-1] else begins[-1]
+        group = np.repeat(np.arange(len(begins)), sizes)[:end]
+        odd = (key[:end] & 1).astype(bool)
+        alone = np.flatnonzero(crowded[group])
+        met = [(mark[alone], first[group[alone]], odd[alone], np.ones(len(alone), bool))]
+        few = np.flatnonzero(~crowded[group] & (sizes[group] > 1))
+        for step in range(1, CROWD):
+            one, other = few[:-step], few[step:]
+            same = group[one] == group[other]
+            if not same.any():
+                break
+            one, other = one[same], other[same]
+            met.append((mark[one], mark[other], odd[one], np.zeros(len(one), bool)))
+        key, mark = key[end:], mark[end:]
+        pairs = pd.DataFrame(dict(zip(("a", "b", "odd", "crowded"), map(np.concatenate, zip(*met)))))
+        yield pa.RecordBatch.from_pandas(pairs.value_counts(sort=False).rename("times").reset_index(), preserve_index=False)
+
+
+def region_edges(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets that share as many parts as linked ones must.
+
+    ``met`` counts meetings, ``sets`` has mark, n and the numbers of ``part_keys``
+    as ``parts``.  Crowded keys only matter to sets with so many of them that a
+    linked pair may share no others.
+    """
+    crowds = met.where("crowded").groupBy(F.col("a").alias("mark"), "odd").agg(F.sum("times").alias("in_crowds"))
+    in_class = "if(({0}.parts[0] % 2 = 1) = odd, {0}.parts[{1}], {0}.parts[{1} + 1])"
+    crowds = crowds.join(sets.alias("s"), "mark").select("mark", "odd", "in_crowds", F.expr(f"in_crowds >= {in_class.format('s', 3)}").alias("bound"))
+    pairs = (met.where("not crowded").groupBy("a", "b", "odd").agg(F.sum("times").alias("times"))
+             .join(sets.select(F.col("mark").alias("a"), F.struct("n", "parts").alias("x")), "a")
+             .join(sets.select(F.col("mark").alias("b"), F.struct("n", "parts").alias("y")), "b")
+             .where(f"(greatest(x.parts[0], y.parts[0]) % 2 = 1) = odd and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)")
+             .join(crowds.select(F.col("mark").alias("a"), "odd", "in_crowds"), ["a", "odd"], "left")
+             .where(f"times + coalesce(in_crowds, 0) >= greatest({in_class.format('x', 1)}, {in_class.format('y', 1)})"
+                    f" - floor((x.n + y.n) * {100 - percent} / {100 + percent})"))
+    bound = met.where("crowded and a != b").join(crowds.where("bound").select(F.col("mark").alias("a"), "odd"), ["a", "odd"])
+    return pairs.select("a", "b").union(bound.select("a", "b"))
 
 
 def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -182,11 +254,13 @@ def jaccard_components(docs: DataFrame, shingle: int = 5, percent: int = 80, blo
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
-                counts, marks, keys = [], [], []
+                counts, marks, keys, parts = [], [], [], []
                 for s in shingle_sets(part.column("text"), shingle):
                     mark = int(np.add.reduce(mixed(s ^ np.uint64(len(s))))) if len(s) else 0
                     # A copy is found by its mark; only the first in this task needs keys.
-                    keys.append(np.empty(0, np.int64) if mark in seen or not len(s) else part_keys(s, percent).view(np.int64))
+                    own_keys, own_parts = (np.empty(0, np.uint64), []) if mark in seen or not len(s) else part_keys(s, percent)
+                    keys.append(own_keys.view(np.int64))
+                    parts.append(own_parts)
                     counts.append(len(s))
                     marks.append(mark)
                     if len(seen) >= REMEMBERED:
@@ -194,29 +268,18 @@ def jaccard_components(docs: DataFrame, shingle: int = 5, percent: int = 80, blo
                     seen.add(mark)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(np.array(marks, np.uint64).view(np.int64)),
-                     pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32), np.concatenate(keys))],
-                    names=["doc_id", "n_shingles", "mark", "keys"])
+                     pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32), np.concatenate(keys)),
+                     pa.array(parts, pa.list_(pa.int32()))],
+                    names=["doc_id", "n_shingles", "mark", "keys", "parts"])
 
     text = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    described = cut_lineage(text.mapInArrow(describe, f"doc_id {id_type}, n_shingles bigint, mark bigint, keys array<bigint>"), "shingle_parts")
+    described = cut_lineage(text.mapInArrow(describe, f"doc_id {id_type}, n_shingles bigint, mark bigint, keys array<bigint>, parts array<int>"), "shingle_parts")
 
-    def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pair each set with the first one under the same key; equal keys arrive in a row."""
-        last_key, first = np.empty(0, np.int64), np.empty(0, np.int64)
-        for batch in batches:
-            key = np.concatenate([last_key, batch.column("key").to_numpy()])
-            mark = np.concatenate([first, batch.column("mark").to_numpy()])
-            if not len(key):
-                continue
-            begins = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-            leader = np.repeat(mark[begins], np.diff(np.append(begins, len(key))))
-            pairs = pd.DataFrame({"a": mark, "b": leader})[mark != leader].drop_duplicates()
-            last_key, first = key[-1:], leader[-1:]
-            yield pa.RecordBatch.from_pandas(pairs, preserve_index=False)
-
-    keys = described.where("size(keys) > 0").select("mark", F.explode("keys").alias("key"))
-    meetings = keys.repartition("key").sortWithinPartitions("key").mapInArrow(meet, "a bigint, b bigint")
-    regions = connected_components(meetings)
+    with_keys = described.where("size(keys) > 0")
+    met = with_keys.select(F.explode("keys").alias("key"), "mark").repartition("key").sortWithinPartitions("key", "mark").mapInArrow(
+        meetings, "a bigint, b bigint, odd boolean, crowded boolean, times bigint")
+    sets = with_keys.groupBy("mark").agg(F.first("n_shingles").alias("n"), F.first("parts").alias("parts"))
+    regions = connected_components(region_edges(cut_lineage(met, "shingle_meetings"), sets, percent))
 
     firsts = described.where("n_shingles > 0").groupBy("mark").agg(F.min("doc_id").alias("first"))
     blocks = regions.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
