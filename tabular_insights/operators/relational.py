@@ -223,21 +223,6 @@ def salted_join(big: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     return big_s.join(other_s, [*keys, "_salt"], how).drop("_salt")
 
 
-def join_lookback(anchors: DataFrame, events: DataFrame, on: str | list[str], anchor_ts: str,
-                  event_ts: str, days: int = 30, skew_safe: bool = True) -> DataFrame:
-    """Interval join: equality on ``on`` plus the lookback range as a residual.
-
-    The equality key keeps this a hash or sort-merge join; the range is
-    evaluated on the joined rows, so the unfiltered fan-out is never stored.
-    """
-    keys = [on] if isinstance(on, str) else list(on)
-    if skew_safe:
-        joined = salted_join(anchors, events, keys)
-    else:
-        joined = anchors.join(events, keys)
-    return joined.filter(lookback_condition(F.col(event_ts), F.col(anchor_ts), days))
-
-
 def left_join_composite(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join on several keys with SQL NULL semantics (NULL keys never match)."""
     return left.join(right, list(keys), "left")

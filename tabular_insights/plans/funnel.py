@@ -9,8 +9,8 @@ Plan shape: the pair join is an equi-join on customer_id.  One fleet customer
 holds a large share of all sales, so hot customers are found with one
 aggregation pass and their sales are spread over several salt values (the
 matching emails are copied per salt), which keeps every task bounded.  The
-lookback range is a residual condition of that join, so the unfiltered
-fan-out is never stored.  Distinct buyer counts deduplicate (product,
+lookback join also matches on windows of time, so a sale only meets emails
+sent shortly before it, however many years of them there are.  Distinct buyer counts deduplicate (product,
 customer) map-side before they shuffle.
 """
 
@@ -46,15 +46,21 @@ def pair_sales_with_emails(sales: DataFrame, emails: DataFrame, lookback_days: i
     """Pair each sale row with each email row of the same customer.
 
     With ``lookback_days`` only emails strictly before the sale and at most
-    that many calendar days earlier are kept; the range is applied inside the
-    join.  Repeated rows multiply, as in any join.
+    that many calendar days earlier are kept.  Time is cut into windows as long
+    as the lookback, and a sale joins the emails of its own window and the one
+    before.  Repeated rows multiply, as in any join.
     """
     s = sales.select("customer_id", "product_id", "sales_transaction_date")
-    joined = salted_join(s, emails, ["customer_id"])
-    if lookback_days is not None:
-        joined = joined.filter(lookback_condition(F.col("sent_date"), F.col("sales_transaction_date"),
-                                                  lookback_days))
-    return joined.select(*PAIR_COLUMNS)
+    if lookback_days is None:
+        return salted_join(s, emails, ["customer_id"]).select(*PAIR_COLUMNS)
+
+    def window_of(ts: str) -> Column:
+        return F.floor(F.unix_date(F.to_date(ts)) / (lookback_days + 1))
+    own = window_of("sales_transaction_date")
+    joined = salted_join(s.withColumn("_window", F.explode(F.array(own - 1, own))),
+                         emails.withColumn("_window", window_of("sent_date")), ["customer_id", "_window"])
+    in_range = lookback_condition(F.col("sent_date"), F.col("sales_transaction_date"), lookback_days)
+    return joined.filter(in_range).select(*PAIR_COLUMNS)
 
 
 def sales_email_pairs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

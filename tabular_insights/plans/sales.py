@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import local_time
 from ..operators import aggregates as agg
-from ..sources.tables import read_table
-from ..workspace import store_table, work_path, write_version
+from ..sources.tables import read_table, table_path
+from ..workspace import latest_version, source_fingerprint, store_table, work_path, write_version
 
 # Scooter product ids that have a named partition in the stored sales table.
 SCOOTER_PARTITION_IDS = (1, 2, 3, 5, 7, 8, 12)
@@ -73,11 +73,16 @@ def build_scooter_sales(products: DataFrame, purchases: DataFrame,
         "sales_amount", "channel", "dealership_id", "partition_name")
 
 
+def scooter_sales_folder(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> str:
+    """Folder of the stored scooter sales made from the present source files."""
+    sources = source_fingerprint(spark, [table_path(data_dir, t) for t in ("products", "purchases")])
+    return work_path(spark, "sales", f"scooter_sales_{sources}", work_dir=work_dir)
+
+
 def write_scooter_sales(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> str:
     """Store a new version of scooter sales partitioned by ``partition_name``; return its path."""
-    path = work_path(spark, "sales", "scooter_sales", work_dir=work_dir)
     df = build_scooter_sales(read_table(spark, data_dir, "products"), read_table(spark, data_dir, "purchases"))
-    return write_version(df, path, ["partition_name"])
+    return write_version(df, scooter_sales_folder(spark, data_dir, work_dir), ["partition_name"])
 
 
 def read_scooter_sales(spark: SparkSession, path: str) -> DataFrame:
@@ -115,10 +120,12 @@ def product_sales_summary(spark: SparkSession, data_dir: str, partition_names: I
                           work_dir: str | None = None) -> DataFrame:
     """Per scooter product: number of sales, total revenue and latest sale date.
 
-    With ``partition_names`` only those partitions are read (the plan shows
-    them as partition filters on the scan).
+    Reads the stored scooter sales and stores them first only where no version
+    made from the present sources exists.  With ``partition_names`` only those
+    partitions are read.
     """
-    sales = scooter_sales(spark, data_dir, work_dir)
+    stored = latest_version(spark, scooter_sales_folder(spark, data_dir, work_dir))
+    sales = read_scooter_sales(spark, stored or write_scooter_sales(spark, data_dir, work_dir))
     if partition_names is not None:
         sales = sales.filter(F.col("partition_name").isin(list(partition_names)))
     return summarize_products(sales)

@@ -1,8 +1,11 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tabular_insights.plans import funnel, sales
 from tabular_insights.operators import aggregates as agg
+from tabular_insights.workspace import list_children
 from tests.oracle import assert_matches_sql
 
 
@@ -23,9 +26,12 @@ def test_growth_tables_match_sql(spark, sf01, work_dir):
 
 def test_single_product_reads_one_partition(spark, sf001, work_dir):
     names = [r[0] for r in sales.scooter_sales(spark, sf001, work_dir).select("partition_name").distinct().collect()]
+    folder = sales.scooter_sales_folder(spark, sf001, work_dir)
+    stored = list_children(spark, folder)
     one = sales.product_sales_summary(spark, sf001, [names[0]], work_dir=work_dir)
+    assert list_children(spark, folder) == stored  # nothing is written again
     plan = one._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan or "partition_name" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*partition_name", plan)
     assert one.count() == 1
 
 
