@@ -1,9 +1,11 @@
-"""Remove passages of several lines that repeat across documents.
+"""Remove passages that repeat across documents.
 
-A hash rolling over the line hashes decides where chunks end, so a boundary
-depends on nearby lines only and an inserted line moves no other boundary.
-The first occurrence of a chunk, by doc_id and position, stays; later ones go
-once their text has been compared with the first one's.
+A passage is two neighbouring lines of text or more, or one line of over 50
+words.  A digest rolls over every pair of neighbouring lines, so a repeated
+passage is found wherever it starts and whatever surrounds it.  The first
+occurrence of a pair, by doc_id and position, stays; lines of later ones go.
+The first occurrence of a line is never part of a later pair, so no line is
+lost altogether.
 """
 
 from __future__ import annotations
@@ -13,63 +15,57 @@ from pyspark.sql import functions as F
 
 from tabular_insights.llm.text import WORD, let, whole
 
+#: Matches over 50 words.  Its parts never give back what they took, so long lines take linear time.
+LONG_LINE = r"^[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){50}+[^\x20\x09-\x0D]"
 
-def chunks(lines: Column) -> Column:
-    """Array of (first, last, hash) of the chunks that hold two lines or more.
 
-    Each line has a hash of itself and the line before.  A chunk ends where
-    that number is smaller than its neighbours', about every third line.
-    """
-    def cut(rolling: Column) -> Column:
-        at_end = lambda i: F.coalesce((F.get(rolling, i) < F.get(rolling, i - 1)) & (F.get(rolling, i) <= F.get(rolling, i + 1)), F.lit(False)) \
-            | (i == F.size(rolling) - 1)
-        return let(F.filter(F.transform(rolling, lambda h, i: i), at_end), lambda ends: F.filter(
-            F.transform(ends, lambda end, k: F.struct((F.coalesce(F.get(ends, k - 1), F.lit(-1)) + 1).alias("first"), end.alias("last"))),
-            lambda c: c["last"] > c["first"]))
+def digest(value: Column) -> Column:
+    """SHA-256, which stands for the text itself: no two texts are known to share one."""
+    return F.unhex(F.sha2(value, 256))
 
-    def places(hashes: Column) -> Column:
-        return let(F.transform(hashes, lambda h, i: F.xxhash64(F.get(hashes, i - 1), h)), cut)
 
-    def hashed(lines: Column) -> Column:
-        return let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: F.transform(places(hashes), lambda c: F.struct(
-            c["first"].alias("first"), c["last"].alias("last"),
-            F.xxhash64(F.slice(hashes, c["first"] + 1, c["last"] - c["first"] + 1)).alias("hash"))))
-    return let(lines, hashed)
+def passages(lines: Column) -> Column:
+    """Array of (first, last, hash) of all pairs of neighbouring lines and all long lines.
 
+    Blank lines don't part neighbours.  They belong to the line before them,
+    or to the first line of text when they lead.
+    """
+    def found(lines: Column, at: Column, digests: Column) -> Column:
+        first = lambda k: F.when(k == 0, 0).otherwise(F.get(at, k))
+        last = lambda k: F.coalesce(F.get(at, k + 1), F.size(lines)) - 1
+        passage = lambda begin, end, value: F.struct(first(begin).alias("first"), last(end).alias("last"), value.alias("hash"))
+        pairs = F.transform(digests, lambda d, k: passage(k - 1, k, digest(F.concat(F.get(digests, k - 1), d))))
+        single = F.transform(digests, lambda d, k: passage(k, k, F.when(F.get(lines, F.get(at, k)).rlike(LONG_LINE), d)))
+        return F.filter(F.concat(pairs, single), lambda p: p["hash"].isNotNull())
 
-def chunk_text(lines: Column, first: Column, last: Column) -> Column:
-    return F.array_join(F.slice(lines, first + 1, last - first + 1), "\n")
+    def with_text(lines: Column) -> Column:
+        return F.filter(F.transform(lines, lambda line, i: F.when(line.rlike(WORD), i)), lambda i: i.isNotNull())
+    return let(lines, lambda lines: let(with_text(lines), lambda at: let(
+        F.transform(at, lambda i: digest(F.get(lines, i))), lambda digests: found(lines, at, digests))))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """Every document without the chunks that occurred before: doc_id, text, n_lines and n_removed.
+    """Every document without the passages that occurred before: doc_id, text, n_lines and n_removed.
 
     A NULL text counts as one empty line.  Rows that share a doc_id can't be
     told apart, so they should be made unique first; given all the same, each
-    such row loses what any of them repeats.  Chunks of blank lines stay.
-    Columns other than doc_id and text are left out.
+    such row loses what any of them repeats.  Columns other than doc_id and
+    text are left out.
     """
-    # Both uses below read the documents dealt out by doc_id, so Spark shuffles the texts once.
-    dealt = docs.select("doc_id", whole(F.col("text")).alias("text")).repartition("doc_id")
+    texts = docs.select("doc_id", whole(F.col("text")).alias("text"))
     lines = F.split("text", "\n")
-    found = (docs.select("doc_id", F.explode(chunks(F.split(whole(F.col("text")), "\n"))).alias("c"))
-             .select("doc_id", "c.first", "c.last", "c.hash"))
+    found = texts.select("doc_id", F.inline(passages(lines)))
     repeated = (found.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("kept"))
                 .where("n > 1").select("hash", "kept"))
-    again = found.join(repeated, "hash")
-    wanted = again.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "hash", "kept")).alias("wanted"))
-    texts = (dealt.join(wanted, "doc_id").withColumn("lines", lines).select("doc_id", F.explode(F.transform("wanted", lambda c: F.struct(
-        c["hash"].alias("hash"), c["kept"].alias("kept"), c["first"].alias("first"), c["last"].alias("last"),
-        chunk_text(F.col("lines"), c["first"], c["last"]).alias("chunk")))).alias("c")).select("doc_id", "c.*"))
-    is_first = (F.col("doc_id") == F.col("kept.doc_id")) & (F.col("first") == F.col("kept.first"))
-    originals = texts.where(is_first).groupBy("hash").agg(F.min("chunk").alias("original"))
-    gone = (texts.where(~is_first & F.col("chunk").rlike(WORD)).join(originals, "hash").where("chunk = original")
-            .groupBy("doc_id").agg(F.flatten(F.collect_set(F.sequence("first", "last"))).alias("gone")))
+    # A pair may overlap its own first occurrence, as in three equal lines; what they share stays.
+    begin = F.when(F.col("doc_id") == F.col("kept.doc_id"), F.greatest("first", F.col("kept.last") + 1)).otherwise(F.col("first"))
+    gone = (found.join(repeated, "hash").select("doc_id", begin.alias("first"), "last").where("first <= last")
+            .groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("gone")))
 
     def rest(lines: Column) -> Column:
-        numbers = F.array_except(F.transform(lines, lambda line, i: i), F.coalesce(F.col("gone"), F.array().cast("array<int>")))
+        numbers = F.array_except(F.transform(lines, lambda line, i: i), F.col("gone"))
         return F.array_join(F.transform(numbers, lambda i: F.get(lines, i)), "\n")
-    return (dealt.join(gone, "doc_id", "left")
+    return (texts.join(gone, "doc_id", "left")
             .select("doc_id", F.when(F.col("gone").isNull(), F.col("text")).otherwise(let(lines, rest)).alias("text"),
                     F.size(lines).cast("bigint").alias("n_lines"),
                     F.coalesce(F.size("gone"), F.lit(0)).cast("bigint").alias("n_removed")))
