@@ -27,7 +27,12 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 SIGNED_TOKEN = re.compile(r"[A-Za-z0-9_-]{16,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]+")
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
-ARMOURED = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END [A-Z ]*PRIVATE KEY-----")
+ARMOURED = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----((?:[^-]|-(?!----))++)-----END [A-Z ]*PRIVATE KEY-----")
+#: Escapes of strings in JSON and source code, also when escaped again.
+ESCAPED = re.compile(r"\\+(?:u00([0-9A-Fa-f]{2})|([nrt/]))")
+ARMOUR_HEADER = re.compile(r"([A-Za-z][A-Za-z-]*):\s*(\S+)")
+#: Object identifiers of password-based encryption begin with these bytes (PKCS #5 and PKCS #12).
+PASSWORD_BASED = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 SHORTEST_ENCODED = 36
 
 
@@ -72,7 +77,8 @@ def is_private_key(data: bytes) -> bool:
 
     A DER private key is one sequence that begins with a small version number
     and then holds the key itself: integers (RSA), an octet string (elliptic
-    curves), or an algorithm sequence and an octet string (PKCS #8).
+    curves), or an algorithm sequence and an octet string (PKCS #8).  An
+    encrypted one has no version, and its algorithm is a password-based one.
     """
     if data.startswith(b"openssh-key-v1\0"):
         return True
@@ -80,6 +86,9 @@ def is_private_key(data: bytes) -> bool:
     if not top or len(top) != 1:
         return False
     parts = elements(top[0][1])
+    if parts and [tag for tag, _ in parts] == [0x30, 0x04]:
+        algorithm = elements(parts[0][1])
+        return bool(algorithm) and algorithm[0][0] == 0x06 and algorithm[0][1].startswith(PASSWORD_BASED)
     if not parts or len(parts) < 2 or parts[0][0] != 0x02 or len(parts[0][1]) != 1 or parts[0][1][0] > 1:
         return False
     tags = [tag for tag, _ in parts]
@@ -88,6 +97,23 @@ def is_private_key(data: bytes) -> bool:
     return (tags[1] == 0x04 and len(parts[1][1]) >= 16) or (len(tags) >= 9 and set(tags[1:9]) == {0x02})
 
 
+def is_armoured_key(body: str) -> bool:
+    """Whether the text between a private key's BEGIN and END lines holds a key.
+
+    Line ends may be escaped, and headers may come first.  A DEK-Info header
+    means that the key is encrypted as a whole, which leaves no structure but
+    full cipher blocks, each as long as the header's initial vector.
+    """
+    plain = ESCAPED.sub(lambda m: chr(int(m[1], 16)) if m[1] else "/" if m[2] == "/" else "\n", body)
+    headers = dict(ARMOUR_HEADER.findall(plain))
+    runs = decoded(ARMOUR_HEADER.sub("", plain))
+    if "DEK-Info" not in headers:
+        return any(map(is_private_key, runs))
+    vector = headers["DEK-Info"].partition(",")[2]
+    return re.fullmatch(r"(?:[0-9A-Fa-f]{16}){1,2}", vector) is not None and any(
+        data and len(data) % (len(vector) // 2) == 0 for data in runs)
+
+
 def is_signed_token(run: str) -> bool:
     """Whether the run's first part is a JSON header that names a signing algorithm."""
     head = run.split(".")[0]
@@ -120,7 +146,7 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int, bool]]:
     if "PRIVATE KEY-----" in text:
         inside = {start for start, kind, _, _ in found if kind == 3}
         found += [(m.start(1), 3, m.end(1), False) for m in ARMOURED.finditer(text)
-                  if not inside & set(range(m.start(1), m.end(1))) and any(map(is_private_key, decoded(m[1])))]
+                  if not inside & set(range(m.start(1), m.end(1))) and is_armoured_key(m[1])]
     return sorted(found)
 
 
