@@ -2,7 +2,8 @@
 
 Pieces are placed largest first, each into the open bin that it fills best.
 When none has room, a bin opens at the length that is cheapest per token the
-remaining pieces could still put into it.  At the end every bin shrinks to
+remaining pieces could still put into it: short sequences cost more by their
+number, long ones by attention, which grows with the square of the length.  At the end every bin shrinks to
 the shortest permitted length that holds its contents.
 """
 
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 LENGTHS = (512, 1024, 2048, 4096)
 SEQUENCE_COST = 32
+#: Length at which attention costs as much as all other work on a token: six times a model's width, here 4,096.
+ATTENTION_LENGTH = 24_576
 ROWS_PER_SHARD = 50_000
 
 
@@ -39,7 +42,7 @@ def pack(sizes: Sequence[int], lengths: Sequence[int] = LENGTHS, sequence_cost:
             free, b = room.pop(at)
         else:
             fitting = [n for n in lengths if n >= size]
-            free = min(fitting, key=lambda n: ((n + sequence_cost) / min(n, left), n))
+            free = min(fitting, key=lambda n: ((n + n * n / ATTENTION_LENGTH + sequence_cost) / min(n, left), n))
             b = len(used)
             used.append(0)
         bins[i] = b
