@@ -4,7 +4,7 @@ Each source's documents, laid end to end, are cut into blocks of equal
 length.  A source's draws are dealt over the output shards by hash, so its
 counts there are one multinomial draw and add up to its target exactly.  The
 n-th draw maps to a block through a pseudorandom permutation of the source's
-block numbers; when the blocks run out the next pass begins.  Draws and
+block numbers, another one in each pass; when the blocks run out the next pass begins.  Draws and
 blocks then meet in a join by block number.  Every random choice is a hash of
 the seed and a number, so reruns agree.
 """
@@ -13,17 +13,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabular_insights.llm.text import number_array
+from tabular_insights.llm.text import let, number_array
 from tabular_insights.workspace import cut_lineage
 
 BLOCK = 256
 BLOCKS_PER_SHARD = 8192
 ROWS_PER_RANGE = 20_000
-#: Larger than any source's number of blocks, and prime: multiplying by it permutes the numbers below.
-MULTIPLIER = 2_147_483_647
+#: More than twice the binary digits of a source's number of blocks, so that draws land independently.
+ROUNDS = 64
 
 
 def target_sizes(sizes: Mapping, weights: Mapping, total: float, most: float = 2.0) -> dict:
@@ -46,6 +46,21 @@ def target_sizes(sizes: Mapping, weights: Mapping, total: float, most: float = 2
     return {s: targets.get(s, 0.0) for s in sizes}
 
 
+def permuted(number: Column, n: Column, *key: Column) -> Column:
+    """The place of ``number`` in a pseudorandom permutation of 0 to ``n`` - 1 that depends on the key.
+
+    Each round pairs the numbers that add up to a keyed sum modulo ``n``, and
+    a hash of the pair decides whether its two numbers change places.  That
+    permutes any range, so nothing has to be sorted or drawn again.
+    """
+    def swapped(n: Column, mark: Column) -> Column:
+        def swap(x: Column, i: Column) -> Column:
+            return let(F.pmod(F.pmod(F.xxhash64(mark, i), n) - x, n), lambda other: F.when(
+                F.xxhash64(mark, i, F.greatest(x, other)) % 2 == 0, x).otherwise(other))
+        return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), number, swap)
+    return let(n, lambda n: let(F.xxhash64(*key), lambda mark: swapped(n, mark)))
+
+
 def mix_sources(docs: DataFrame, targets: Mapping, seed: int = 0, block: int = BLOCK,
                 blocks_per_shard: int = BLOCKS_PER_SHARD, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """The mix: one row per run of a document's tokens in a drawn block.
@@ -79,8 +94,6 @@ def mix_sources(docs: DataFrame, targets: Mapping, seed: int = 0, block: int = B
     totals = {r["_s"]: r["n"] for r in sized.groupBy("_s").agg(F.sum("size").alias("n")).collect()}
     blocks = [-(-totals.get(i, 0) // block) for i in range(len(names))]
     draws = [round(targets[s] / totals[i] * blocks[i]) if totals.get(i) else 0 for i, s in enumerate(names)]
-    if max(blocks, default=0) >= MULTIPLIER:
-        raise ValueError("a source has too many blocks; use longer ones")
     ends = [sum(draws[:i + 1]) for i in range(len(names))]
     shards = max(1, -(-sum(draws) // blocks_per_shard))
     source = F.size(F.filter(number_array(ends, "bigint"), lambda end: end <= F.col("id")))
@@ -89,8 +102,7 @@ def mix_sources(docs: DataFrame, targets: Mapping, seed: int = 0, block: int = B
     slots = (spark.range(sum(draws)).withColumn("_s", source)
              .withColumn("draw", nth).withColumn("_n", F.get(number_array(blocks, "bigint"), F.col("_s")))
              .withColumn("pass_no", F.expr("draw div _n"))
-             .withColumn("block_no", F.pmod(F.pmod("draw", n) * F.lit(MULTIPLIER)
-                                            + F.pmod(F.xxhash64(F.lit(seed), "_s", "pass_no"), n), n))
+             .withColumn("block_no", permuted(F.pmod("draw", n), n, F.lit(seed), F.col("_s"), F.col("pass_no")))
              .select(F.pmod(F.xxhash64(F.lit(seed), "_s", "draw"), F.lit(shards)).alias("shard"), "draw", "pass_no", "_s", "block_no"))
     return slots.join(runs, ["_s", "block_no"]).select("shard", "draw", "pass_no", "source", "block_no", "doc_id",
                                                        "first_token", "n_tokens")
