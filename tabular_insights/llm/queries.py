@@ -14,6 +14,7 @@ from tabular_insights.llm.packing import pack_documents
 from tabular_insights.llm.personal_data import find_personal_data
 from tabular_insights.llm.quality import judge_quality
 from tabular_insights.llm.secret_scan import scan_secrets
+from tabular_insights.llm.simhash import simhash_components
 from tabular_insights.llm.text import whole, word_count
 from tabular_insights.llm.token_records import read_records, write_records
 from tabular_insights.llm.urls import judge_urls
@@ -105,3 +106,8 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of every document: those linked by 90 % equal three-word shingles."""
     return jaccard_components(table(spark, data_dir, "documents"), shingle=3, percent=90)
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of every document: those linked by SimHash fingerprints that differ in four bits at most."""
+    return simhash_components(table(spark, data_dir, "documents"), shingle=4, bits=4)
