@@ -15,6 +15,7 @@ from tabular_insights.llm.personal_data import find_personal_data
 from tabular_insights.llm.quality import judge_quality
 from tabular_insights.llm.secret_scan import scan_secrets
 from tabular_insights.llm.simhash import simhash_components
+from tabular_insights.llm.source_divergence import source_divergence
 from tabular_insights.llm.text import whole, word_count
 from tabular_insights.llm.token_records import read_records, write_records
 from tabular_insights.llm.urls import judge_urls
@@ -111,3 +112,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of every document: those linked by SimHash fingerprints that differ in four bits at most."""
     return simhash_components(table(spark, data_dir, "documents"), shingle=4, bits=4)
+
+
+def divergent_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's word use lies from the others' in its language, and by which terms."""
+    return source_divergence(table(spark, data_dir, "documents"))
