@@ -24,14 +24,15 @@ from tabular_insights.workspace import cut_lineage
 
 KINDS = ("email", "ip", "card", "phone")
 #: Possessive repeats match what greedy ones would here and need no memory per repeat.
+#: A match begins where a run of its characters does, or where the last match ended, so long runs take linear time.
 EXACT = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"[0-9]++(?:\.[0-9]++){3}",
+    "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 PROPOSED = {
-    "email": r"[A-Za-z0-9._%+-]++\x20?(?:\(at\)|\[at\])\x20?[A-Za-z0-9-]++(?:\x20?(?:\.|\(dot\)|\[dot\])\x20?[A-Za-z0-9-]++)++",
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++\x20?(?:\(at\)|\[at\])\x20?[A-Za-z0-9-]++(?:\x20?(?:\.|\(dot\)|\[dot\])\x20?[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9A-Fa-f:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![0-9A-Fa-f:])",
     "card": r"(?<![0-9./])[0-9]{4}(?:[./][0-9]{4}){3}(?![0-9./])",
     "phone": r"(?<![0-9+(.-])(?<!\+[0-9]{1,3}\x20)(?:\([0-9]{3}\)\x20?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9])",
@@ -93,17 +94,17 @@ def matches(text: Column, pattern: str) -> Column:
 
 
 def candidates(text: Column) -> Column:
-    """All exact and proposed spans of a text with their votes and features."""
+    """All exact and proposed spans of a text with their votes and features, by start, kind and end."""
     def described(kind: str, exact: bool, found: Column) -> Column:
         return F.transform(found, lambda m: F.struct(
-            m["start"].alias("start"), (m["start"] + F.length(m["match"])).alias("end"), F.lit(KINDS.index(kind)).alias("kind"),
+            m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), (m["start"] + F.length(m["match"])).alias("end"),
             F.lit(exact).alias("format"), m["match"].rlike(KNOWN[kind]).alias("known"), m["before"].rlike(CONTEXT[kind]).alias("context"),
             F.least(F.regexp_count(m["match"], F.lit("[0-9]")), F.lit(20)).alias("n_digits"),
             F.least(F.regexp_count(m["match"], F.lit("[^0-9A-Za-z]")), F.lit(10)).alias("n_marks"),
             F.least(F.length(m["match"]), F.lit(40)).alias("length")))
 
     def of_kind(kind: str) -> Column:
-        none = F.array().cast("array<struct<start:int,end:int,kind:int,format:boolean,known:boolean,context:boolean,"
+        none = F.array().cast("array<struct<start:int,kind:int,end:int,format:boolean,known:boolean,context:boolean,"
                               "n_digits:int,n_marks:int,length:int>>")
         exact = F.when(text.rlike(MARKS[kind][0]), described(kind, True, F.filter(
             matches(text, EXACT[kind]), lambda m: is_exact(kind, m["match"])))).otherwise(none)

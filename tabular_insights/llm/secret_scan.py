@@ -25,7 +25,8 @@ ASSIGN_WORDS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 # Only whole runs count, so a run of fewer characters can be passed over at once.
 HEX = re.compile(r"[0-9a-f]{16,}")
-SIGNED_TOKEN = re.compile(r"[A-Za-z0-9_-]{16,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]+")
+# Beginning with a run and never giving back keeps long runs without a dot linear.
+SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{16,}+\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]+")
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
 ARMOURED = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----((?:[^-]|-(?!----))++)-----END [A-Z ]*PRIVATE KEY-----")
 #: Escapes of strings in JSON and source code, also when escaped again.

@@ -111,11 +111,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     # At most 38 ** 4 grams exist, so the model has a fixed largest size.
     model = F.broadcast(log_ratios(counts))
     texts = (ruled.where((F.col("outcome").isNull() | held_out) & (F.length("read") > ORDER)).groupBy("read")
-             .agg(F.first("outcome").alias("outcome")))
+             .agg(F.max("outcome").alias("outcome")))
     scores = (texts.select("read", "outcome", F.explode(grams(F.col("read"))).alias("gram")).join(model, "gram")
               .groupBy("read").agg(F.first("outcome").alias("outcome"), F.avg("gain").alias("score")))
     threshold = best_threshold(scores.where("outcome is not null"))
-    judged = ruled.join(scores.where("outcome is null").select("read", "score"), "read", "left")
+    # URLs may read alike although a rule fits only some of them, as rules tell upper from lower case.
+    judged = ruled.join(scores.select("read", "score"), "read", "left")
     allowed = F.coalesce(F.col("outcome"), F.coalesce("score", F.lit(0.0)) >= F.lit(threshold))
     return judged.select("page_id", "host", "path", "rule", F.when(allowed, "allow").otherwise("block").alias("verdict"),
                          F.when(F.col("rule").isNull(), F.coalesce("score", F.lit(0.0))).alias("score"))
