@@ -44,6 +44,25 @@ def passages(lines: Column) -> Column:
         F.transform(at, lambda i: digest(F.get(lines, i))), lambda digests: found(lines, at, digests))))
 
 
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """Numbers (from 0) of the lines that occurred before: doc_id and the array gone, for documents that have any."""
+    found = docs.select("doc_id", F.inline(passages(F.split(whole(F.col("text")), "\n"))))
+    repeated = (found.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("kept"))
+                .where("n > 1").select("hash", "kept"))
+    # A pair may overlap its own first occurrence, as in three equal lines; what they share stays.
+    begin = F.when(F.col("doc_id") == F.col("kept.doc_id"), F.greatest("first", F.col("kept.last") + 1)).otherwise(F.col("first"))
+    return (found.join(repeated, "hash").select("doc_id", begin.alias("first"), "last").where("first <= last")
+            .groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("gone")))
+
+
+def without_lines(text: Column, gone: Column) -> Column:
+    """The text without the lines of the given numbers; unchanged where ``gone`` is NULL."""
+    def rest(lines: Column) -> Column:
+        numbers = F.array_except(F.transform(lines, lambda line, i: i), gone)
+        return F.array_join(F.transform(numbers, lambda i: F.get(lines, i)), "\n")
+    return F.when(gone.isNull(), text).otherwise(let(F.split(text, "\n"), rest))
+
+
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """Every document without the passages that occurred before: doc_id, text, n_lines and n_removed.
 
@@ -53,19 +72,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     text are left out.
     """
     texts = docs.select("doc_id", whole(F.col("text")).alias("text"))
-    lines = F.split("text", "\n")
-    found = texts.select("doc_id", F.inline(passages(lines)))
-    repeated = (found.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("kept"))
-                .where("n > 1").select("hash", "kept"))
-    # A pair may overlap its own first occurrence, as in three equal lines; what they share stays.
-    begin = F.when(F.col("doc_id") == F.col("kept.doc_id"), F.greatest("first", F.col("kept.last") + 1)).otherwise(F.col("first"))
-    gone = (found.join(repeated, "hash").select("doc_id", begin.alias("first"), "last").where("first <= last")
-            .groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("gone")))
-
-    def rest(lines: Column) -> Column:
-        numbers = F.array_except(F.transform(lines, lambda line, i: i), F.col("gone"))
-        return F.array_join(F.transform(numbers, lambda i: F.get(lines, i)), "\n")
-    return (texts.join(gone, "doc_id", "left")
-            .select("doc_id", F.when(F.col("gone").isNull(), F.col("text")).otherwise(let(lines, rest)).alias("text"),
-                    F.size(lines).cast("bigint").alias("n_lines"),
-                    F.coalesce(F.size("gone"), F.lit(0)).cast("bigint").alias("n_removed")))
+    return texts.join(repeated_lines(docs), "doc_id", "left").select(
+        "doc_id", without_lines(F.col("text"), F.col("gone")).alias("text"),
+        F.size(F.split("text", "\n")).cast("bigint").alias("n_lines"),
+        F.coalesce(F.size("gone"), F.lit(0)).cast("bigint").alias("n_removed"))

@@ -42,11 +42,15 @@ def word_count(text: Column) -> Column:
     return F.size(words(text)).cast("bigint")
 
 
-def word_slice(text: Column, first: Column, n: Column) -> Column:
-    """``n`` words from number ``first`` (from 0) on, with the white space after each."""
+def spaced_words(text: Column) -> Column:
+    """Array of the text's words, each with the white space after it."""
     ahead = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
-    led = F.regexp_replace(text, r"^[\x20\x09-\x0D]+", "")
-    return F.array_join(F.slice(F.split(led, ahead), first.cast("int") + 1, n.cast("int")), "")
+    return F.split(F.regexp_replace(text, r"^[\x20\x09-\x0D]+", ""), ahead)
+
+
+def word_slice(spaced: Column, first: Column, n: Column) -> Column:
+    """The text of ``n`` of the spaced words from number ``first`` (from 0) on."""
+    return F.array_join(F.slice(spaced, first.cast("int") + 1, n.cast("int")), "")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
