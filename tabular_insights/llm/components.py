@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabular_insights.workspace import cut_lineage
 
-EDGES_AT_ONCE = 1_000_000
+EDGES_PER_TASK = 1_000_000
 #: Keys with more than this share of all rows are joined by broadcast; there are fewer than 1,000 of them.
 HOT_SHARE = 0.001
 
@@ -42,7 +42,7 @@ def smallest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.nda
             root = above
 
 
-def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def contract(batches: Iterable[pa.RecordBatch], at_once: int) -> Iterator[pa.RecordBatch]:
     """Edges (a, b) with the same components as the given ones, each from a node to a smaller one."""
     held, n = [], 0
 
@@ -56,26 +56,30 @@ def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batch.num_rows:
             held.append(batch)
             n += batch.num_rows
-        if n >= EDGES_AT_ONCE:
+        if n >= at_once:
             yield contracted()
             held, n = [], 0
     if held:
         yield contracted()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """The smallest reachable node of every node: columns node and component.
 
     ``edges`` has comparable columns a and b of one type.  Each task first
-    contracts the edges it holds, a bounded number at a time.  Then, in turns,
+    contracts the edges it holds, a bounded number.  Then, in turns,
     every node's larger neighbours and its smaller ones are pointed at the
     smallest of them, until each component is one star.  Nodes without an
     edge to another node are left out, and so are edges with a NULL.
     """
     kind = edges.schema["a"].dataType.simpleString()
 
-    def stored(pairs: DataFrame) -> DataFrame:
-        return cut_lineage(pairs.mapInArrow(contract, f"a {kind}, b {kind}").distinct(), "components")
+    def contracted(pairs: DataFrame) -> DataFrame:
+        pairs = cut_lineage(pairs.where("a != b"), "component_edges")
+        # Edges that lie scattered over many tasks would hardly contract.
+        tasks = max(1, -(-pairs.count() // edges_per_task))
+        return cut_lineage(pairs.coalesce(tasks).mapInArrow(
+            lambda batches: contract(batches, edges_per_task), f"a {kind}, b {kind}").distinct(), "components")
 
     def pointed(pairs: DataFrame, n_pairs: int, only_larger: bool) -> DataFrame:
         least = pairs.groupBy("a").agg(F.min("b").alias("least"), F.count(F.lit(1)).alias("n")).withColumn("least", F.least("a", "least"))
@@ -83,7 +87,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         out = (moved.where("b > a") if only_larger else moved).select(F.col("b").alias("a"), F.col("least").alias("b"))
         return out if only_larger else out.union(least.select("a", F.col("least").alias("b")))
 
-    stars = stored(edges.where("a != b").select("a", "b"))
+    stars = contracted(edges.select("a", "b"))
     while True:
         # In a forest of stars each outer node has one edge, and no centre is an outer node.
         ends = stars.select(F.col("a").alias("node"), F.lit(1).alias("outer")).union(stars.select(F.col("b"), F.lit(0)))
@@ -93,6 +97,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         larger = pointed(both, 2 * n_pairs, True)
-        stars = stored(pointed(larger, n_pairs, False).where("a != b"))
+        stars = contracted(pointed(larger, n_pairs, False))
     roots = stars.select(F.col("b").alias("node")).distinct()
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots.select("node", F.col("node").alias("component")))

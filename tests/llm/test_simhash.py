@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from tabular_insights.llm import queries, simhash
-from tabular_insights.llm.components import connected_components, smallest_reachable
+from tabular_insights.llm.components import connected_components
 
 SCHEMA = "doc_id bigint, text string"
 
@@ -35,14 +35,15 @@ def plain_components(pairs: list[tuple[int, int]], nodes: list[int]) -> dict[int
     return {n: find(n) for n in nodes}
 
 
-def test_components_of_random_graphs_paths_and_stars(spark):
+@pytest.mark.parametrize("edges_per_task", [1_000_000, 50])
+def test_components_of_random_graphs_paths_and_stars(spark, edges_per_task):
     rng = random.Random(2)
     path = list(range(5_000, 5_300))
     rng.shuffle(path)
     pairs = ([(rng.randrange(1_500), rng.randrange(1_500)) for _ in range(900)] + list(zip(path, path[1:]))
              + [(9_000, i) for i in range(9_001, 9_400)] + [(7, 7)])
     found = {r["node"]: r["component"] for r in connected_components(
-        spark.createDataFrame(pairs + [(None, 3)], "a bigint, b bigint").repartition(7)).collect()}
+        spark.createDataFrame(pairs + [(None, 3)], "a bigint, b bigint").repartition(7), edges_per_task).collect()}
     nodes = sorted({n for a, b in pairs if a != b for n in (a, b)})
     assert found == plain_components(pairs, nodes)
     words = connected_components(spark.createDataFrame([("b", "c"), ("c", "a"), ("x", "y")], "a string, b string")).collect()
