@@ -9,6 +9,8 @@ split, so test rows never inform a fit.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -338,13 +340,11 @@ def attrition_feature_importance(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def attrition_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Intercept, coefficients and odds ratios of the logistic models (and the search winner when fitted)."""
+    """Intercept, coefficients and odds ratios of the scaled, the unscaled and the best searched logistic model."""
     from ..operators.explain import logistic_terms
     rows = logistic_terms("logistic", fitted(spark, data_dir, "logistic")[0])
     rows += logistic_terms("logistic_unscaled", fitted(spark, data_dir, "logistic_unscaled")[0])
-    best = _MEMO.get(("search_best", "logistic", _scope(spark, data_dir)))
-    if best is not None:
-        rows += logistic_terms("logistic_search", best)
+    rows += logistic_terms("logistic_search", search_best(spark, data_dir, "logistic"))
     df = spark.createDataFrame(rows, "model string, term string, coefficient double")
     return df.withColumn("odds_ratio", F.exp("coefficient"))
 
@@ -445,16 +445,18 @@ def cv_folds(spark: SparkSession, data_dir: str, kind: str, folds: int = 10, see
         cats = list(CATEGORICAL_FEATURES) if kind == "tree" else []
         # With fewer training rows than folds some folds are empty; they are skipped.
         filled = {r["fold"] for r in with_folds.groupBy("fold").count().collect() if r["count"] > 0}
-        out = []
-        for f in sorted(filled):
+
+        def fold(f: int) -> tuple[DataFrame, DataFrame]:
             fit_rows = staged_table(
                 spark, f"cv_fit_{kind}_{folds}_{seed}_{f}", _sources(data_dir),
-                lambda f=f: smote(with_folds.filter(F.col("fold") != f).drop("fold"), feats, LABEL, ID,
+                lambda: smote(with_folds.filter(F.col("fold") != f).drop("fold"), feats, LABEL, ID,
                                   seed=seed, categorical=cats))
             fit_rows = fit_rows.withColumn("_rk", _row_key(fit_rows))
             eval_rows = with_folds.filter(F.col("fold") == f).drop("fold").withColumn("_rk", F.col(ID))
-            out.append((fit_rows, eval_rows))
-        return out
+            return fit_rows, eval_rows
+
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            return list(pool.map(fold, sorted(filled)))
 
     return _memo(key, build), feats
 
@@ -487,9 +489,12 @@ def search_family(spark: SparkSession, data_dir: str, family: str, folds: int =
     if family == "tree":
         scores = t.tree_scores(fold_rows, settings, feats, LABEL, parallelism)
     elif family == "gaussian":
-        scores = t.gaussian_scores(fold_rows, settings, feats, LABEL)
+        scores = t.gaussian_scores(fold_rows, settings, feats, LABEL, parallelism)
     elif family == "knn":
-        scores = t.knn_scores(fold_rows, settings, feats, LABEL, "_rk")
+        scores = t.knn_scores(fold_rows, settings, feats, LABEL, "_rk", parallelism)
+    elif family == "logistic":
+        scores = t.logistic_scores(fold_rows, settings, feats, LABEL, lambda name, rows: staged_table(
+            spark, f"joint_{name}_logistic_{folds}_{seed}", _sources(data_dir), lambda: rows))
     else:
         scores = t.fit_and_score(fold_rows, settings, LABEL, _fitter(family, feats), parallelism)
     rows = t.ranked_rows(spark, family, settings, scores)
