@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators import features as fx
 from ..operators.neighbours import knn_impute
+from ..operators.relational import attach_predictions
 from ..operators.sampling import smote, undersample, undersample_rows
 from ..sources.tables import table_path
 from ..workspace import source_fingerprint, staged_table, store_table, work_path
@@ -321,6 +322,17 @@ def attrition_gaussian_nb(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored_test(spark, data_dir, "gaussian_nb")
 
 
+def attrition_scored_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out employees with their original values beside both naive Bayes models' predictions."""
+    out = None
+    for name in ("multinomial_nb", "gaussian_nb"):
+        scored = attach_predictions(model_table(spark, data_dir), _scored_test(spark, data_dir, name), ID)
+        rows = scored.select(F.lit(name).alias("model"), ID, *FEATURES, F.col("p_0").alias("Prob_No"), F.col("p_1").alias("Prob_Yes"),
+                             F.col("predicted").alias("Predict"), F.col(LABEL).cast("int").alias(LABEL))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def attrition_logistic(spark: SparkSession, data_dir: str, scaled: bool = True) -> DataFrame:
     """Unpenalised logistic regression on the prepared features, scaled or unscaled."""
     return _scored_test(spark, data_dir, "logistic" if scaled else "logistic_unscaled")

@@ -18,14 +18,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.aggregates import distinct_count
 from ..operators.relational import like_any, lookback_condition, salted_join
 from ..sources.tables import read_table
 from ..workspace import work_path, write_version
-from .sales import build_scooter_sales
+from .sales import SCOOTER_SALES_SQL, build_scooter_sales
 
 PAIR_COLUMNS = ["sales_transaction_date", "product_id", "email_id", "customer_id", "email_subject",
                 "sent_date", "opened", "bounced"]
@@ -63,6 +63,39 @@ def pair_sales_with_emails(sales: DataFrame, emails: DataFrame, lookback_days: i
     return joined.filter(in_range).select(*PAIR_COLUMNS)
 
 
+def credit_last_emails(sales: DataFrame, emails: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Each sale with the last email its buyer got before it, as the struct ``email``.
+
+    ``email`` is NULL where none was sent in the ``lookback_days`` calendar days
+    before.  Sales and emails of a customer pass by in order of time, one day
+    at a time, and each day starts with the last email of the days before: no
+    pairs arise, and a task never holds more than a day of a large customer.
+    """
+    email = F.struct("sent_date", "email_id", "email_subject", "opened")
+    sent = emails.select("customer_id", F.to_date("sent_date").alias("day"), F.col("sent_date").alias("at"), email.alias("email"), F.lit(None).alias("sale"))
+    sold = sales.select("customer_id", F.to_date("sales_transaction_date").alias("day"), F.col("sales_transaction_date").alias("at"),
+                        F.lit(None).alias("email"), F.struct(*sales.columns).alias("sale"))
+    days = sold.select("customer_id", "day", "email").unionByName(sent.select("customer_id", "day", "email")).groupBy("customer_id", "day").agg(F.max("email").alias("last"))
+    earlier = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (days.withColumn("email", F.last("last", ignorenulls=True).over(earlier)).where("email is not null")
+               .select("customer_id", "day", F.col("email.sent_date").alias("at"), "email", F.lit(None).alias("sale")))
+    # A sale comes before an email of the same moment, and of such emails the one with the largest id comes last.
+    so_far = Window.partitionBy("customer_id", "day").orderBy("at", F.col("email").isNotNull(), "email.email_id").rowsBetween(Window.unboundedPreceding, 0)
+    found = sold.unionByName(sent).unionByName(carried).withColumn("email", F.last("email", ignorenulls=True).over(so_far)).where("sale is not null")
+    recent = F.datediff("sale.sales_transaction_date", "email.sent_date") <= lookback_days
+    return found.select("sale.*", F.when(recent, F.col("email")).alias("email"))
+
+
+def email_sales_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, buyers and revenue per product and subject of the last delivered email before the sale."""
+    sales = build_scooter_sales(read_table(spark, data_dir, "products"), read_table(spark, data_dir, "purchases"))
+    credited = credit_last_emails(sales.select("product_id", "customer_id", "sales_transaction_date", "sales_amount"),
+                                  read_table(spark, data_dir, "emails").where("bounced = 'f'"))
+    return credited.groupBy("product_id", F.col("email").isNotNull().alias("emailed"), F.col("email.email_subject").alias("email_subject")).agg(
+        F.count(F.lit(1)).alias("sales_count"), F.count_distinct("customer_id").alias("buyers"),
+        F.count_if(F.col("email.opened") == "t").alias("opened_sales"), F.sum("sales_amount").cast("decimal(28,2)").alias("revenue"))
+
+
 def sales_email_pairs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store every scooter sale paired with every email to the same customer.
 
@@ -187,3 +220,16 @@ SELECT CAST(w.product_id AS BIGINT) AS product_id,
        round(CAST(coalesce(c.ob, 0) AS DOUBLE) / nullif(coalesce(b.buyers, 0), 0) * 100, 2) AS pct_buyers_opened
 FROM w LEFT JOIN c ON w.product_id = c.product_id LEFT JOIN b ON w.product_id = b.product_id
 """
+
+EMAIL_SALES_CREDIT_SQL = f"""
+WITH s AS (SELECT *, row_number() OVER () AS sale_no FROM ({SCOOTER_SALES_SQL})),
+m AS (
+  SELECT s.sale_no, arg_max({{'subject': e.email_subject, 'opened': e.opened}}, (e.sent_date, e.email_id)) AS email
+  FROM s JOIN emails e ON e.customer_id = s.customer_id AND e.bounced = 'f' AND e.sent_date < s.sales_transaction_date
+    AND datediff('day', CAST(e.sent_date AS DATE), CAST(s.sales_transaction_date AS DATE)) <= 30
+  GROUP BY s.sale_no)
+SELECT s.product_id, m.sale_no IS NOT NULL AS emailed, m.email.subject AS email_subject, count(*) AS sales_count,
+       count(DISTINCT s.customer_id) AS buyers, count(*) FILTER (WHERE m.email.opened = 't') AS opened_sales,
+       CAST(sum(s.sales_amount) AS DECIMAL(28,2)) AS revenue
+FROM s LEFT JOIN m ON m.sale_no = s.sale_no GROUP BY ALL
+"""

@@ -187,6 +187,50 @@ def launch_growth(spark: SparkSession, data_dir: str, threshold: float = 10.0) -
                               read_table(spark, data_dir, "purchases"), threshold)
 
 
+def launch_comparison(spark: SparkSession, data_dir: str, sale_days: int = 14) -> DataFrame:
+    """Every two scooter launches side by side: second-week growth, days until growth fell under 10 %, and price.
+
+    The second week ends with the 14th day with sales on or after the launch
+    date; growth is NULL for a product with fewer.
+    """
+    products = read_table(spark, data_dir, "products")
+    scooters = scooter_dimension(products)
+    growth = growth_table(daily_table(build_scooter_sales(products, read_table(spark, data_dir, "purchases"))))
+    nth = F.row_number().over(Window.partitionBy("product_id").orderBy("sale_date"))
+    week2 = (growth.join(F.broadcast(scooters.select("product_id", "production_start_date")), "product_id")
+             .where(F.col("sale_date") >= F.to_date("production_start_date")).withColumn("nth", nth).where(F.col("nth") == sale_days)
+             .select("product_id", F.col("pct_weekly_increase_cumu_sales").alias("week2_growth")))
+    below = first_crossing(growth, scooters).select("product_id", "days_to_below_10")
+    # One row per scooter, so at most as many as there are partitions; stored, as both sides of a pair read it.
+    launches = store_table(scooters.select("product_id", "model", "base_msrp").join(week2, "product_id", "left").join(below, "product_id", "left"),
+                           work_path(spark, "sales", "launches"))
+    a, b = (launches.select(F.col("product_id").alias(f"product_{x}"), *[F.col(c).alias(f"{c}_{x}") for c in launches.columns[1:]]) for x in "ab")
+    both = a.join(F.broadcast(b), F.col("product_a") < F.col("product_b"))
+    return both.withColumn("growth_ratio", F.round(F.try_divide("week2_growth_a", "week2_growth_b"), 2)).select(
+        "product_a", "product_b", "model_a", "model_b", "base_msrp_a", "base_msrp_b", "week2_growth_a", "week2_growth_b",
+        "growth_ratio", "days_to_below_10_a", "days_to_below_10_b")
+
+
+def one_product_sales(spark: SparkSession, data_dir: str, product_id: int = 7, work_dir: str | None = None) -> DataFrame:
+    """All stored sales of one scooter, read from its own partition only.
+
+    An id that no partition is meant for is an error; a scooter without sales gives no rows.
+    """
+    if product_id not in SCOOTER_PARTITION_IDS:
+        raise ValueError(f"product_id {product_id} has no partition; those that have: {SCOOTER_PARTITION_IDS}")
+    named = scooter_dimension(read_table(spark, data_dir, "products")).where(F.col("product_id") == product_id).select("partition_name").first()
+    stored = latest_version(spark, scooter_sales_folder(spark, data_dir, work_dir)) or write_scooter_sales(spark, data_dir, work_dir)
+    return read_scooter_sales(spark, stored).where((F.col("partition_name") == (named and named[0])) & (F.col("product_id") == product_id))
+
+
+def channel_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sales count and revenue per product and channel, whose case and outer white space don't matter."""
+    blank = r"(?U)^\s+|(?<!\s)\s+$"
+    return (read_table(spark, data_dir, "purchases")
+            .groupBy("product_id", F.to_date("sales_transaction_date").alias("sale_date"), F.lower(F.regexp_replace("channel", blank, "")).alias("channel"))
+            .agg(F.count(F.lit(1)).alias("sales_count"), F.sum("sales_amount").cast("decimal(28,2)").alias("revenue")))
+
+
 def local_sale_time(spark: SparkSession, data_dir: str, zone: str = "-04:00") -> DataFrame:
     """Each purchase's instant and date in the reporting zone (fixed offset, no daylight saving)."""
     p = read_table(spark, data_dir, "purchases")
@@ -281,6 +325,33 @@ FROM products p LEFT JOIN f ON p.product_id = f.product_id
 WHERE p.product_type = 'scooter'
 """
 
+LAUNCH_COMPARISON_SQL = f"""
+WITH n AS (
+  SELECT g.product_id, pct_weekly_increase_cumu_sales AS growth,
+         row_number() OVER (PARTITION BY g.product_id ORDER BY sale_date) AS nth
+  FROM ({LAUNCH_GROWTH_DAILY_SQL}) g JOIN products p ON p.product_id = g.product_id
+  WHERE sale_date >= CAST(production_start_date AS DATE)),
+l AS (
+  SELECT p.product_id, p.model, p.base_msrp, n.growth, c.days_to_below_10
+  FROM products p LEFT JOIN n ON n.product_id = p.product_id AND nth = 14
+  LEFT JOIN ({LAUNCH_GROWTH_SQL}) c ON c.product_id = p.product_id
+  WHERE p.product_type = 'scooter')
+SELECT a.product_id AS product_a, b.product_id AS product_b, a.model AS model_a, b.model AS model_b,
+       a.base_msrp AS base_msrp_a, b.base_msrp AS base_msrp_b, a.growth AS week2_growth_a, b.growth AS week2_growth_b,
+       CASE WHEN b.growth <> 0 THEN round(a.growth / b.growth, 2) END AS growth_ratio,
+       a.days_to_below_10 AS days_to_below_10_a, b.days_to_below_10 AS days_to_below_10_b
+FROM l a JOIN l b ON a.product_id < b.product_id
+"""
+
+ONE_PRODUCT_SALES_SQL = f"SELECT * FROM ({SCOOTER_SALES_SQL}) WHERE product_id = 7"
+
+CHANNEL_DAILY_SALES_SQL = r"""
+SELECT product_id, CAST(sales_transaction_date AS DATE) AS sale_date,
+       lower(regexp_replace(channel, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS channel,
+       count(*) AS sales_count, CAST(sum(sales_amount) AS DECIMAL(28,2)) AS revenue
+FROM purchases GROUP BY ALL
+"""
+
 LOCAL_SALE_TIME_SQL = """
 SELECT customer_id, product_id, sales_transaction_date,
        sales_transaction_date - INTERVAL 4 HOUR AS local_transaction_time,

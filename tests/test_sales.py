@@ -88,3 +88,32 @@ def test_like_patterns_case_insensitive(spark):
     df = spark.createDataFrame([(7, "25 dollars OFF ALL EVS"), (7, None), (7, "Hello")], "product_id bigint, email_subject string")
     kept = df.filter(funnel.exclusion_filter({7: ["%25% off all EVs%"]})).collect()
     assert [r["email_subject"] for r in kept] == ["Hello"]
+
+
+@pytest.mark.parametrize("name", ["sf01", "odd_dir"])
+def test_comparisons_channels_and_credits_match_sql(spark, request, name, work_dir):
+    d = request.getfixturevalue(name)
+    assert assert_matches_sql(sales.launch_comparison(spark, d), sales.LAUNCH_COMPARISON_SQL, d) == 21
+    assert_matches_sql(sales.channel_daily_sales(spark, d), sales.CHANNEL_DAILY_SALES_SQL, d)
+    assert_matches_sql(sales.one_product_sales(spark, d, 7, work_dir), sales.ONE_PRODUCT_SALES_SQL, d)
+    assert_matches_sql(funnel.email_sales_credit(spark, d), funnel.EMAIL_SALES_CREDIT_SQL, d)
+
+
+def test_one_product_reads_its_partition_and_fails_for_unlisted_ids(spark, sf001, work_dir):
+    plan = sales.one_product_sales(spark, sf001, 3, work_dir)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*partition_name", plan)
+    with pytest.raises(ValueError):
+        sales.one_product_sales(spark, sf001, 13, work_dir)
+
+
+def test_last_email_before_a_sale_gets_the_credit(spark):
+    emails = spark.sql("""SELECT customer_id, email_id, email_subject, cast(sent AS timestamp_ntz) AS sent_date, 't' AS opened FROM VALUES
+        (1, 1, 'a', '2024-01-01 10:00:00'), (1, 2, 'b', '2024-01-31 09:00:00'), (1, 3, 'c', '2024-01-31 09:00:00'), (2, 4, 'd', '2024-01-01 23:59:59')
+        AS t(customer_id, email_id, email_subject, sent)""")
+    sold = spark.sql("""SELECT customer_id, cast(sold AS timestamp_ntz) AS sales_transaction_date FROM VALUES (1, '2024-01-01 10:00:00'), (1, '2024-01-31 09:00:00'),
+        (1, '2024-01-31 09:00:01'), (1, '2024-03-02 00:00:00'), (2, '2024-02-01 00:00:00'), (2, '2024-01-31 23:00:00'), (3, '2024-01-31 23:00:00')
+        AS t(customer_id, sold)""")
+    found = funnel.credit_last_emails(sold.union(sold), emails).selectExpr("customer_id", "cast(sales_transaction_date as string)", "email.email_id").collect()
+    wanted = [(1, "2024-01-01 10:00:00", None), (1, "2024-01-31 09:00:00", 1), (1, "2024-01-31 09:00:01", 3), (1, "2024-03-02 00:00:00", None),
+              (2, "2024-01-31 23:00:00", 4), (2, "2024-02-01 00:00:00", None), (3, "2024-01-31 23:00:00", None)]
+    assert sorted(map(tuple, found), key=str) == sorted(wanted * 2, key=str)

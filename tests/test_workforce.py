@@ -80,3 +80,17 @@ def test_correlation_matrix_constant_column(spark):
     df = spark.createDataFrame([(1.0, 5.0, 1.0), (2.0, 5.0, 3.0), (3.0, 5.0, 2.0)], "a double, b double, c double")
     m = {(r["col_a"], r["col_b"]): r for r in profile.correlation_matrix(df, ["a", "b", "c"]).collect()}
     assert len(m) == 9 and m[("a", "b")]["corr"] is None and m[("a", "c")]["corr"] == m[("c", "a")]["corr"]
+
+
+def test_scored_employees_keep_their_original_values(spark, sf01):
+    from tabular_insights.plans import attrition
+    found = attrition.attrition_scored_employees(spark, sf01).collect()
+    original = {r["EmployeeID"]: r for r in attrition.model_table(spark, sf01).collect()}
+    held_out = {r["EmployeeID"] for r in attrition.attrition_stratified_split(spark, sf01).where("split = 'test'").collect()}
+    for name, query in (("multinomial_nb", attrition.attrition_multinomial_nb), ("gaussian_nb", attrition.attrition_gaussian_nb)):
+        own = {r["EmployeeID"]: r for r in found if r["model"] == name}
+        assert set(own) == held_out and len(found) == 2 * len(held_out)
+        for s in query(spark, sf01).collect():
+            r = own[s["EmployeeID"]]
+            assert (r["Prob_No"], r["Prob_Yes"], r["Predict"], r["Attrition"]) == (s["p_0"], s["p_1"], s["predicted"], s["actual"])
+            assert all(r[c] == original[s["EmployeeID"]][c] for c in attrition.FEATURES)
