@@ -129,13 +129,20 @@ def level_text(v) -> str:
     return str(v)
 
 
+def indicators(levels: Mapping[str, Sequence], drop_first: bool = True, type_name: str = "int") -> dict[str, Column]:
+    """0/1 expression of every level, by ``<col>_<level>``; NULL gives 0.
+
+    The keys keep the level's text as it is.  Give the columns other names where
+    levels may hold dots or differ only in case, which column names can't.
+    """
+    return {f"{c}_{level_text(v)}": F.coalesce((F.col(c) == F.lit(v)).cast(type_name), F.lit(0).cast(type_name))
+            for c, found in levels.items() for v in (found[1:] if drop_first else found)}
+
+
 def one_hot(df: DataFrame, levels: Mapping[str, Sequence], drop_first: bool = True,
             type_name: str = "int") -> tuple[DataFrame, list[str]]:
-    """Add ``<col>_<level>`` indicators in one projection; NULL gives all zeros."""
-    new = {}
-    for c, lv in levels.items():
-        for v in (lv[1:] if drop_first else lv):
-            new[f"{c}_{level_text(v)}"] = F.coalesce((F.col(c) == F.lit(v)).cast(type_name), F.lit(0).cast(type_name))
+    """Add ``<col>_<level>`` indicators in one projection, for levels whose text suits column names."""
+    new = indicators(levels, drop_first, type_name)
     return df.withColumns(new), list(new)
 
 

@@ -206,8 +206,7 @@ def welch_t_test(df: DataFrame, col: str, group: str, x_value: str, y_value: str
     x, y = by.get(x_value), by.get(y_value)
     schema = "mean_x double, mean_y double, t double, df double, p_value double, ci_low double, ci_high double"
     if x is None or y is None or x["n"] < 2 or y["n"] < 2:
-        return spark.createDataFrame([(x["mean"] if x else None, y["mean"] if y else None,
-                                       None, None, None, None, None)], schema)
+        return spark.createDataFrame([(None,) * 7], schema)
     vx, vy = x["var"] / x["n"], y["var"] / y["n"]
     se = math.sqrt(vx + vy)
     diff = x["mean"] - y["mean"]
