@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .ranking import exact_quantiles, value_offsets, values_at_ranks
 
@@ -89,6 +90,31 @@ def cardinality_profile(df: DataFrame, approximate: bool = False) -> DataFrame:
     return out.withColumn("is_constant", F.col("distinct_count") <= 1)
 
 
+def column_ranges(df: DataFrame) -> DataFrame:
+    """Rows, missing values, distinct values, smallest and largest value of every column.
+
+    Numbers compare as numbers, to ten decimal places, and appear in plain
+    decimal; everything else compares as text by code point.  Equal cells are
+    counted together before they are shuffled, so one aggregation covers all
+    columns.  An empty table gives a row per column too.
+    """
+    def cell(f: T.StructField) -> Column:
+        x = F.col(f"`{f.name}`")
+        number = x.cast("decimal(38,10)") if isinstance(f.dataType, T.NumericType) else F.lit(None).cast("decimal(38,10)")
+        fraction = isinstance(f.dataType, T.FractionalType)
+        text = F.regexp_replace(number.cast("string"), r"\.?0+$", "") if fraction else x.cast("string")
+        return F.struct(number.alias("number"), text.alias("text"))
+
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    cells = df.select(F.explode(F.array(*[F.struct(F.lit(f.name).alias("column_name"), cell(f).alias("cell")) for f in df.schema])).alias("e"))
+    values = cells.groupBy("e.column_name", "e.cell").agg(F.count(F.lit(1)).alias("n"))
+    known = F.col("cell.text").isNotNull()
+    found = values.groupBy("column_name").agg(
+        F.sum("n").alias("row_count"), F.sum(F.when(~known, F.col("n"))).alias("missing_count"), F.count_if(known).alias("distinct_count"),
+        F.min(F.when(known, F.col("cell")))["text"].alias("min_value"), F.max(F.when(known, F.col("cell")))["text"].alias("max_value"))
+    return names.join(found, "column_name", "left").na.fill(0, ["row_count", "missing_count", "distinct_count"])
+
+
 # -------------------------------------------------------------- summaries
 def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Count, mean, sample std, min, exact quartiles and max of each column."""

@@ -69,11 +69,6 @@ def select_by_kind(df: DataFrame, kind: str, exclude: Iterable[str] = ()) -> lis
     return out
 
 
-def move_column_last(df: DataFrame, col: str) -> DataFrame:
-    """Reorder so that ``col`` comes last."""
-    return df.select(*[c for c in df.columns if c != col], col)
-
-
 # ------------------------------------------------------------------ filters
 def filter_rows(df: DataFrame, predicate: Column) -> DataFrame:
     """Keep rows where the predicate is true (NULL counts as false)."""
@@ -272,25 +267,6 @@ def sort_rows(df: DataFrame, keys: Sequence[str], ascending: bool | Sequence[boo
     return df.orderBy(*order)
 
 
-def head_rows(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
-    """First ``n`` rows by an explicit order."""
-    return df.orderBy(*order).limit(n)
-
-
-def tail_rows(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
-    """Last ``n`` rows by an explicit order, returned in that order."""
-    last = df.orderBy(*[F.col(c).desc() for c in order]).limit(n)
-    return last.orderBy(*order)
-
-
-def top_k(df: DataFrame, score: str, k: int = 15, tie_breaker: str | None = None) -> DataFrame:
-    """The ``k`` highest-scoring rows (a top-k report)."""
-    order = [F.col(score).desc_nulls_last()]
-    if tie_breaker:
-        order.append(F.col(tie_breaker).asc())
-    return df.orderBy(*order).limit(k)
-
-
 def best_per_group(df: DataFrame, by: Sequence[str], score: str, order: str, out: str = "is_best") -> DataFrame:
     """Mark the highest ``score`` in each group; the smaller ``order`` wins a tie."""
     w = Window.partitionBy(*by).orderBy(F.col(score).desc_nulls_last(), F.col(order).asc())

@@ -1,47 +1,49 @@
-"""Reading and writing tables: CSV with missing-value tokens, views, list-partitioned
-and clustered layouts, and partition-pruned reads."""
+"""CSV exports under declared types, and tables laid out in named partitions."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..workspace import store_table
 
-# Text that CSV exports use for a missing value.
-MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "#N/A")
+# Cells that stand for a missing value.
+MISSING_MARKS = ("", "NA", "N/A", "#N/A", "NULL", "null", "NaN", "nan", "n/a")
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             missing: Sequence[str] = MISSING_TOKENS, blank_header: str = "_c0") -> DataFrame:
-    """Read CSV with a header.  Every missing-value token becomes NULL.
-
-    With a schema the types are declared; otherwise columns are read as text
-    and parsed by the caller, which keeps all-missing columns from being
-    inferred with a wrong type.  A blank first header is named ``blank_header``.
+             missing: Sequence[str] = MISSING_MARKS, blank_header: str = "_c0") -> DataFrame:
+    """Read CSV files with a header; cells that equal a missing-value mark become NULL.
+
+    Quoted cells may hold commas, doubled quotes and line breaks, and other text
+    comes back as it is.  Cells are read as text first, so that a mark never
+    meets a number column, and then take the types that ``schema`` declares by
+    column name; other columns stay text.  A cell that doesn't fit its type, or a
+    declared column that the files lack, fails the job.  A blank first header is
+    named ``blank_header``.  As quotes may span lines, each file is read by one
+    task: large exports should come in several files.
     """
-    reader = spark.read.option("header", True).option("mode", "FAILFAST")
-    df = reader.schema(schema).csv(path) if schema is not None else reader.option("inferSchema", False).csv(path)
-    if schema is None:
-        tokens = list(missing)
-        df = df.select(*[F.when(~F.col(f"`{c}`").isin(tokens), F.col(f"`{c}`")).alias(c) for c in df.columns])
-    if df.columns and df.columns[0] in ("", "_c0") and blank_header != df.columns[0]:
-        df = df.withColumnRenamed(df.columns[0], blank_header)
-    return df
-
-
-def create_table_as(df: DataFrame, table_dir: str) -> DataFrame:
-    """Store a query result as a table (a new committed version) and return it."""
-    return store_table(df, table_dir)
-
-
-def create_view(df: DataFrame, name: str) -> DataFrame:
-    """Name a query without storing it; views may be stacked on views."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+    text = spark.read.options(header=True, multiLine=True, escape='"', mode="FAILFAST").csv(path)
+    if text.columns and text.columns[0] == "_c0":
+        text = text.withColumnRenamed("_c0", blank_header)
+    declared = {f.name: f.dataType for f in schema or []}
+    absent = [c for c in declared if c not in text.columns]
+    if absent:
+        raise ValueError(f"{path} lacks the columns {absent}")
+    return text.select(*[_typed(c, declared.get(c, T.StringType()), missing).alias(c) for c in text.columns])
+
+
+def _typed(column: str, data_type: T.DataType, missing: Sequence[str]) -> Column:
+    cell = F.col(f"`{column}`")
+    value = F.when(~cell.isin(*missing), cell)
+    if isinstance(data_type, T.StringType):
+        return value
+    typed = value.try_cast(data_type)
+    wrong = F.raise_error(F.concat(F.lit(f"{column} is not {data_type.simpleString()}: "), value))
+    return F.when(value.isNotNull() & typed.isNull(), wrong.cast(data_type)).otherwise(typed)
 
 
 def write_list_partitioned(df: DataFrame, col: str, lists: Mapping[str, Sequence], table_dir: str,
@@ -55,16 +57,3 @@ def write_list_partitioned(df: DataFrame, col: str, lists: Mapping[str, Sequence
                           .otherwise(F.raise_error(F.concat(F.lit(f"{col} value without a partition: "),
                                                             F.col(col).cast("string")))))
     return store_table(named, table_dir, [label])
-
-
-def scan_partition(spark: SparkSession, version_path: str, names: Sequence[str], schema: T.StructType | None = None,
-                   label: str = "partition_name") -> DataFrame:
-    """Read only the named partitions (the plan shows them as partition filters)."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(version_path).filter(F.col(label).isin(list(names)))
-
-
-def write_clustered(df: DataFrame, cols: Sequence[str], table_dir: str) -> DataFrame:
-    """Range-partition and sort by ``cols`` before writing, so filters on them skip files and row groups."""
-    laid_out = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
-    return store_table(laid_out, table_dir)

@@ -13,9 +13,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..workspace import work_path, write_version
-from .tables import PANEL_ID, PANEL_TABLES, read_table
+from ..operators.profile import column_ranges
+from ..workspace import store_table, work_path, write_version
+from .io import read_csv
+from .tables import PANEL_ID, PANEL_TABLES, SCHEMAS, read_table
 
 FLAG_VALUES = ("t", "f")
 TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
@@ -126,6 +129,23 @@ def load_workforce_sources(spark: SparkSession, data_dir: str, levels: dict[str,
     return _summary(spark, rows)
 
 
+def import_workforce_csv(spark: SparkSession, csv_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Import the five workforce exports, each a CSV dataset in ``csv_dir`` named after its table.
+
+    Each is read under its declared types (day columns of the attendance panels
+    are text), stored as a new version of its work table and read back for one
+    profile row per column.
+    """
+    out = None
+    for name in ("employees", "employee_survey", "manager_survey", *PANEL_TABLES):
+        types = SCHEMAS.get(name) or T.StructType([T.StructField(PANEL_ID, T.LongType())])
+        rows = read_csv(spark, f"{csv_dir.rstrip('/')}/{name}", types, blank_header=PANEL_ID)
+        stored = store_table(rows, work_path(spark, "imports", name, work_dir=work_dir))
+        profile = column_ranges(stored).select(F.lit(name).alias("table_name"), "*")
+        out = profile if out is None else out.unionByName(profile)
+    return out
+
+
 LOAD_SALES_SOURCES_SQL = """
 SELECT 'products' AS table_name, count(*) AS rows_read, count(*) AS rows_stored, 0::BIGINT AS rows_quarantined
 FROM products
