@@ -5,7 +5,9 @@ table in one task.  These helpers avoid that: rows are first collapsed to
 (group, value, count), then cut into range buckets whose boundaries come from
 a bounded-size quantile sketch; each bucket's total is summed, the small
 table of bucket totals gives every bucket its offset, and the window runs
-only inside a bucket.  The result is an exact rank for every value.
+only inside a bucket.  Large tables are cut again inside each bucket, so a
+bucket holds about as many rows whatever the table's size.  The result is an
+exact rank for every value.
 """
 
 from __future__ import annotations
@@ -15,25 +17,52 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 200_000
-MAX_BUCKETS = 512
+from ..workspace import cut_lineage
 
+ROWS_PER_BUCKET = 200_000
+PARTS = 512
 
-def _bucket_count(n_rows: int, rows_per_bucket: int) -> int:
-    return int(max(1, min(MAX_BUCKETS, n_rows // max(1, rows_per_bucket))))
 
+def _with_buckets(df: DataFrame, groups: Sequence[str], lead: Column, n_rows: int, rows_per_bucket: int,
+                  tie: Column | None = None) -> DataFrame:
+    """Add ``_bucket``, a number that rises with ``lead``, then ``tie``, in each group.
 
-def _with_buckets(df: DataFrame, groups: Sequence[str], key: Column, n_buckets: int) -> DataFrame:
-    """Add ``_bucket``: the number of sketch boundaries below the row's key."""
-    if n_buckets <= 1:
-        return df.withColumn("_bucket", F.lit(0))
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    keyed = df.withColumn("_key", key.cast("double"))
-    bounds = keyed.groupBy(*groups).agg(F.percentile_approx("_key", probs, 10_000).alias("_bounds"))
-    # One array of n_buckets - 1 numbers per group: bounded by the group count.
-    joined = keyed.join(F.broadcast(bounds), list(groups))
-    return joined.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_key")))) \
-                 .drop("_bounds", "_key")
+    Each level cuts every bucket at up to ``PARTS`` - 1 bounds.  Rows at a bound
+    form a bucket of their own, which the next level cuts by ``tie``; so a value
+    that fills much of the table doesn't end up in one task.
+    """
+    df = df.withColumn("_bucket", F.lit(0).cast("bigint"))
+    wanted = n_rows // max(1, rows_per_bucket)
+    if wanted <= 1:
+        return df
+    levels = 1
+    while PARTS ** levels < wanted:
+        levels += 1
+    df = df.withColumns({"_key": lead.cast("double"), "_tied": F.lit(False)})
+    for level in range(levels + (tie is not None)):
+        df = _cut_buckets(df, [*groups, "_bucket"], min(PARTS, wanted), tie, level < 2)
+    return df.drop("_key", "_tied")
+
+
+def _cut_buckets(df: DataFrame, keys: list[str], parts: int, tie: Column | None, small: bool) -> DataFrame:
+    """One level of ``_with_buckets``.
+
+    The bounds are written down first: a sketch depends on the order in which
+    its parts arrive, and every reader of the buckets must see the same ones.
+    In the first two levels they are at most 2 * PARTS arrays of PARTS numbers a
+    group and are broadcast.
+    """
+    probs = [i / parts for i in range(1, parts)]
+    bounds = cut_lineage(df.groupBy(*keys).agg(F.percentile_approx("_key", probs, 10_000).alias("_bounds")), "rank_bounds")
+    key = F.col("_key")
+    below = F.size(F.filter("_bounds", lambda b: b < key))
+    at = F.size(F.filter("_bounds", lambda b: b == key))
+    df = df.join(F.broadcast(bounds) if small else bounds, keys).withColumns({
+        "_bucket": F.col("_bucket") * (2 * PARTS) + F.when(key.isNull(), 0).otherwise(2 * below + at),
+        "_at": F.coalesce(at > 0, F.lit(False))})
+    if tie is not None:
+        df = df.withColumn("_key", F.when(F.col("_at") & ~F.col("_tied"), tie.cast("double")).otherwise(key))
+    return df.withColumn("_tied", F.col("_tied") | F.col("_at")).drop("_bounds", "_at")
 
 
 def _grouped(df: DataFrame, groups: Sequence[str]) -> tuple[DataFrame, list[str], bool]:
@@ -51,37 +80,33 @@ def value_offsets(df: DataFrame, groups: Sequence[str], value: str,
     """
     groups = list(groups)
     counts = df.filter(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("cnt"))
-    n_distinct = counts.count()
-    n_buckets = _bucket_count(n_distinct, rows_per_bucket)
-    b = _with_buckets(counts, groups, F.col(value), n_buckets)
+    b = _with_buckets(counts, groups, F.col(value), counts.count(), rows_per_bucket)
     totals = b.groupBy(*groups, "_bucket").agg(F.sum("cnt").alias("_bt"))
     wg = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per group and bucket: small whatever the table size.
+    # One row per group and bucket.
     totals = totals.withColumn("_boff", F.coalesce(F.sum("_bt").over(wg), F.lit(0))) \
                    .withColumn("n", F.sum("_bt").over(Window.partitionBy(*groups)))
     wb = Window.partitionBy(*groups, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     inner = b.withColumn("_inb", F.coalesce(F.sum("cnt").over(wb), F.lit(0)))
-    return inner.join(F.broadcast(totals.drop("_bt")) if n_buckets > 1 else totals.drop("_bt"),
-                      [*groups, "_bucket"]) \
+    return inner.join(totals.drop("_bt"), [*groups, "_bucket"]) \
                 .select(*groups, value, "cnt", (F.col("_boff") + F.col("_inb")).alias("before"), "n")
 
 
 def row_positions(df: DataFrame, groups: Sequence[str], order: Sequence[Column], lead: Column,
                   out: str = "position", rows_per_bucket: int = ROWS_PER_BUCKET,
-                  sums: dict[str, Column] | None = None) -> DataFrame:
+                  sums: dict[str, Column] | None = None, tie: Column | None = None) -> DataFrame:
     """1-based row number within each group by ``order``; ``lead`` is the leading order key
     as an ascending number (negate it for a descending order).
 
-    Rows with equal ``lead`` share a bucket, so ties are broken inside one
-    window.  ``sums`` adds running totals (up to and including the row) of
-    the given expressions in the same order.
+    ``tie`` is the second order key in the same form; without it, rows with equal
+    ``lead`` share a task, so give it where they can be many.  ``sums`` adds
+    running totals (up to and including the row) of the given expressions in the
+    same order.
     """
     sums = dict(sums or {})
     df, groups, added = _grouped(df, groups)
     df = df.withColumns({f"_m_{k}": v for k, v in sums.items()}) if sums else df
-    n = df.count()
-    n_buckets = _bucket_count(n, rows_per_bucket)
-    b = _with_buckets(df, groups, lead, n_buckets)
+    b = _with_buckets(df, groups, lead, df.count(), rows_per_bucket, tie)
     totals = b.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_bt"),
                                                *[F.sum(f"_m_{k}").alias(f"_bt_{k}") for k in sums])
     wg = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -92,7 +117,7 @@ def row_positions(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
     wr = wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inner = b.withColumn("_rn", F.row_number().over(wb)) \
              .withColumns({f"_in_{k}": F.sum(f"_m_{k}").over(wr) for k in sums})
-    j = inner.join(F.broadcast(totals) if n_buckets > 1 else totals, [*groups, "_bucket"])
+    j = inner.join(totals, [*groups, "_bucket"])
     j = j.withColumn(out, F.col("_boff") + F.col("_rn")) \
          .withColumns({k: F.col(f"_boff_{k}") + F.col(f"_in_{k}") for k in sums})
     drop = ["_bucket", "_boff", "_rn", *[f"_{p}_{k}" for k in sums for p in ("m", "in", "boff")]]

@@ -34,6 +34,23 @@ def test_row_positions_many_buckets(spark):
     assert all(r["cum"] == r["position"] for r in out)
 
 
+def test_no_bucket_grows_with_the_table_or_with_ties(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "PARTS", 6)
+    # Two thirds of the rows share one score.
+    rows = [(i, g, 5.0 if i % 3 else float(i % 101)) for i in range(1500) for g in ("a", "b")]
+    df = spark.createDataFrame(rows, "id long, g string, s double")
+    buckets = ranking._with_buckets(df, ["g"], -F.col("s"), len(rows), 100, F.col("id"))
+    assert buckets.groupBy("g", "_bucket").count().agg(F.max("count")).first()[0] <= 200
+    out = ranking.row_positions(df, ["g"], [F.col("s").desc(), F.col("id")], -F.col("s"), rows_per_bucket=100,
+                                sums={"total": F.col("s")}, tie=F.col("id")).collect()
+    found = {(r["g"], r["id"]): (r["position"], r["total"]) for r in out}
+    for g in ("a", "b"):
+        total = 0.0
+        for n, (i, _, s) in enumerate(sorted((r for r in rows if r[1] == g), key=lambda r: (-r[2], r[0])), 1):
+            total += s
+            assert found[g, i] == (n, total)
+
+
 def test_exact_quantiles_linear(spark):
     vals = [1.0, 2.0, 3.0, 10.0, 7.0, 7.0]
     df = spark.createDataFrame([(v,) for v in vals], "v double").withColumn("g", F.lit(1))
