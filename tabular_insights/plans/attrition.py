@@ -18,11 +18,9 @@ from ..operators import features as fx
 from ..operators.neighbours import knn_impute
 from ..operators.relational import attach_predictions
 from ..operators.sampling import smote, undersample, undersample_rows
-from ..sources.tables import table_path
 from ..workspace import source_fingerprint, staged_table, store_table, work_path
-from .workforce import CATEGORICAL_FEATURES, ID, LABEL, employee_feature_frame
+from .workforce import CATEGORICAL_FEATURES, ID, LABEL, employee_feature_frame, source_paths
 
-WORKFORCE_SOURCES = ("employees", "employee_survey", "manager_survey", "in_time", "out_time")
 
 DROPPED_COLUMNS = ["EmployeeCount", "Over18", "StandardHours", "MonthlyIncome"]
 COLLINEAR_DROP = "YearsWithCurrManager"
@@ -47,25 +45,15 @@ def model_table_plan(features: DataFrame, k: int = 5) -> DataFrame:
     return out.drop(COLLINEAR_DROP).select(*MODEL_COLUMNS)
 
 
-def _sources(data_dir: str) -> list[str]:
-    return [table_path(data_dir, t) for t in WORKFORCE_SOURCES]
-
-
 def _scope(spark: SparkSession, data_dir: str) -> tuple:
     """Memo scope: the Spark application and the version of the source files."""
-    return (spark.sparkContext.applicationId, source_fingerprint(spark, _sources(data_dir)))
-
-
-def staged_features(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The employee feature table as a stage table (built once per version of the sources)."""
-    return staged_table(spark, "employee_features", _sources(data_dir),
-                        lambda: employee_feature_frame(spark, data_dir), work_dir)
+    return (spark.sparkContext.applicationId, source_fingerprint(spark, source_paths(data_dir)))
 
 
 def model_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The modelling table as a stage table."""
-    return staged_table(spark, "model_table", _sources(data_dir),
-                        lambda: model_table_plan(staged_features(spark, data_dir, work_dir)), work_dir)
+    return staged_table(spark, "model_table", source_paths(data_dir),
+                        lambda: model_table_plan(employee_feature_frame(spark, data_dir, work_dir)), work_dir)
 
 
 def attrition_model_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -77,7 +65,7 @@ def attrition_model_table(spark: SparkSession, data_dir: str, work_dir: str | No
 # ------------------------------------------------------------------ split
 def split_table(spark: SparkSession, data_dir: str, seed: int = 1, work_dir: str | None = None) -> DataFrame:
     """The modelling table with a seeded, stratified 70/30 'split' column (stage table)."""
-    return staged_table(spark, f"model_split_{seed}", _sources(data_dir),
+    return staged_table(spark, f"model_split_{seed}", source_paths(data_dir),
                         lambda: fx.stratified_split(model_table(spark, data_dir, work_dir), ID, LABEL, 0.3, seed),
                         work_dir)
 
@@ -181,7 +169,7 @@ def rebalanced(spark: SparkSession, data_dir: str, kind: str, seed: int = 1, k:
         train = df.filter(F.col("split") == "train").drop("split")
         return smote(train, feats, LABEL, ID, k=k, seed=seed, categorical=cats)
 
-    return staged_table(spark, f"rebalanced_{kind}_{seed}_{k}", _sources(data_dir), build), feats
+    return staged_table(spark, f"rebalanced_{kind}_{seed}_{k}", source_paths(data_dir), build), feats
 
 
 def scaled_frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
@@ -452,7 +440,7 @@ def cv_folds(spark: SparkSession, data_dir: str, kind: str, folds: int = 10, see
     key = ("folds", kind, folds, seed, _scope(spark, data_dir))
 
     def build():
-        with_folds = staged_table(spark, f"cv_folds_{kind}_{folds}_{seed}", _sources(data_dir),
+        with_folds = staged_table(spark, f"cv_folds_{kind}_{folds}_{seed}", source_paths(data_dir),
                                   lambda: fx.stratified_folds(train, ID, LABEL, folds, seed))
         cats = list(CATEGORICAL_FEATURES) if kind == "tree" else []
         # With fewer training rows than folds some folds are empty; they are skipped.
@@ -460,7 +448,7 @@ def cv_folds(spark: SparkSession, data_dir: str, kind: str, folds: int = 10, see
 
         def fold(f: int) -> tuple[DataFrame, DataFrame]:
             fit_rows = staged_table(
-                spark, f"cv_fit_{kind}_{folds}_{seed}_{f}", _sources(data_dir),
+                spark, f"cv_fit_{kind}_{folds}_{seed}_{f}", source_paths(data_dir),
                 lambda: smote(with_folds.filter(F.col("fold") != f).drop("fold"), feats, LABEL, ID,
                                   seed=seed, categorical=cats))
             fit_rows = fit_rows.withColumn("_rk", _row_key(fit_rows))
@@ -506,7 +494,7 @@ def search_family(spark: SparkSession, data_dir: str, family: str, folds: int =
         scores = t.knn_scores(fold_rows, settings, feats, LABEL, "_rk", parallelism)
     elif family == "logistic":
         scores = t.logistic_scores(fold_rows, settings, feats, LABEL, lambda name, rows: staged_table(
-            spark, f"joint_{name}_logistic_{folds}_{seed}", _sources(data_dir), lambda: rows))
+            spark, f"joint_{name}_logistic_{folds}_{seed}", source_paths(data_dir), lambda: rows))
     else:
         scores = t.fit_and_score(fold_rows, settings, LABEL, _fitter(family, feats), parallelism)
     rows = t.ranked_rows(spark, family, settings, scores)

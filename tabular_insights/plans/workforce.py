@@ -20,8 +20,10 @@ from ..operators import aggregates as agg
 from ..operators import evaluation as ev
 from ..operators import hypothesis, profile
 from ..operators.relational import left_join_chain, recode
-from ..sources.tables import read_table
-from ..workspace import store_table, work_path
+from ..sources.tables import read_table, table_path
+from ..workspace import staged_table, store_table, work_path
+
+WORKFORCE_SOURCES = ("employees", "employee_survey", "manager_survey", "in_time", "out_time")
 
 # Integer codes of the text columns of the employee table.
 ATTRITION_CODES = {"No": 0, "Yes": 1}
@@ -111,15 +113,19 @@ def feature_plan(employees: DataFrame, employee_survey: DataFrame, manager_surve
     return coded.withColumn("MonthlyIncomeCAD", convert_currency("MonthlyIncome", rate)).select(*FEATURE_COLUMNS)
 
 
-def employee_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The employee feature table as a lazy plan over the five sources."""
-    return feature_plan(*(read_table(spark, data_dir, t) for t in
-                          ("employees", "employee_survey", "manager_survey", "in_time", "out_time")))
+def source_paths(data_dir: str) -> list[str]:
+    return [table_path(data_dir, t) for t in WORKFORCE_SOURCES]
+
+
+def employee_feature_frame(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The employee feature table as a stage table: the wide panels are read once per version of the sources."""
+    return staged_table(spark, "employee_features", source_paths(data_dir),
+                        lambda: feature_plan(*(read_table(spark, data_dir, t) for t in WORKFORCE_SOURCES)), work_dir)
 
 
 def employee_features(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store and return the employee feature table; an unlisted category level fails the job."""
-    f = employee_feature_frame(spark, data_dir)
+    f = employee_feature_frame(spark, data_dir, work_dir)
     return store_table(f, work_path(spark, "workforce", "employee_features", work_dir=work_dir))
 
 

@@ -1,8 +1,8 @@
 """Emails each scooter buyer received in the 30 days before a purchase, as purchases stream in.
 
 Purchases arrive as a stream; the product catalogue and the emails are
-tables.  Each micro-batch is joined to the emails on customer_id with the
-lookback range as a residual condition.  Inside a micro-batch the join finds
+tables.  Each micro-batch is joined to the emails by customer and window of
+time, so years of older emails never pair up.  Inside a micro-batch the join finds
 hot customers and salts them, so a fleet customer does not land in one task.
 Each epoch's pairs go to a fresh folder under the epoch; readers take one
 committed write per epoch, so a replayed epoch after a stop never adds
@@ -16,7 +16,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.relational import lookback_condition, salted_join
+from ..plans.funnel import pair_sales_with_emails
 from ..plans.sales import scooter_dimension
 from ..sources.tables import SCHEMAS, read_table, stream_path
 from ..workspace import work_path
@@ -32,10 +32,7 @@ def touches(purchases: DataFrame, products: DataFrame, emails: DataFrame, days:
     dim = scooter_dimension(products).select("product_id")
     sales = purchases.join(F.broadcast(dim), "product_id").select(
         "product_id", "customer_id", "sales_transaction_date")
-    e = emails.select("customer_id", "email_id", "sent_date", "opened", "bounced")
-    j = salted_join(sales, e, ["customer_id"])
-    return j.filter(lookback_condition(F.col("sent_date"), F.col("sales_transaction_date"), days)) \
-            .select(*TOUCH_COLUMNS)
+    return pair_sales_with_emails(sales, emails, days).select(*TOUCH_COLUMNS)
 
 
 def run_touch_stream(spark: SparkSession, source: str, products: DataFrame, emails: DataFrame, state_dir: str,

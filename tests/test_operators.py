@@ -223,6 +223,25 @@ def test_logistic_beats_majority(spark):
     assert s.filter(F.abs(F.col("p_0") + F.col("p_1") - 1) > 1e-12).count() == 0
 
 
+def test_tree_segments_count_the_rows_that_fit_each_rule(spark):
+    from tabular_insights.operators.explain import leaves, tree_nodes, tree_segments
+    rng = np.random.default_rng(8)
+    X = rng.integers(0, 9, size=(400, 2))
+    y = ((X[:, 0] > 4) ^ (X[:, 1] > 2)).astype(int)
+    df = spark.createDataFrame([(int(t), *map(int, r)) for r, t in zip(X, y)], "y int, a int, b int")
+    model = m.decision_tree(df.limit(300), ["a", "b"], "y")
+    found = {r["leaf"]: r for r in tree_segments(spark, model, df, "y").collect()}
+    expected = leaves(tree_nodes(model.model), ["a", "b"])
+    assert len(found) == len(expected) > 2
+    for leaf in expected:
+        hit = np.ones(len(X), dtype=bool)
+        for feature, op, threshold in leaf["conds"]:
+            x = X[:, "ab".index(feature)]
+            hit &= x <= threshold if op == "<=" else x > threshold
+        row = found[leaf["leaf"]]
+        assert (row["rule"], row["rows"], row["leavers"]) == (leaf["rule"], hit.sum(), y[hit].sum())
+
+
 def test_truncated_deep_tree_equals_shallow_fit(spark):
     from tabular_insights.operators.explain import tree_nodes_with_counts
     from tabular_insights.operators.tuning import truncated_tree_p1
