@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,16 +99,19 @@ def column_ranges(df: DataFrame) -> DataFrame:
     counted together before they are shuffled, so one aggregation covers all
     columns.  An empty table gives a row per column too.
     """
-    def cell(f: T.StructField) -> Column:
-        x = F.col(f"`{f.name}`")
-        number = x.cast("decimal(38,10)") if isinstance(f.dataType, T.NumericType) else F.lit(None).cast("decimal(38,10)")
-        fraction = isinstance(f.dataType, T.FractionalType)
-        text = F.regexp_replace(number.cast("string"), r"\.?0+$", "") if fraction else x.cast("string")
-        return F.struct(number.alias("number"), text.alias("text"))
-
+    numbers = [f"`{f.name}`" for f in df.schema if isinstance(f.dataType, T.NumericType)]
+    others = [f"`{f.name}`" for f in df.schema if not isinstance(f.dataType, T.NumericType)]
+    exact = "decimal(38,10)"
+    parts = []
+    if numbers:
+        long = df.select(*[F.col(c).cast(exact).alias(c[1:-1]) for c in numbers]).unpivot([], numbers, "column_name", "number")
+        parts.append(long.withColumn("text", F.regexp_replace(F.col("number").cast("string"), r"\.?0+$", "")))
+    if others:
+        text = df.select(*[c if df.schema[c[1:-1]].dataType == T.StringType() else F.col(c).cast("string").alias(c[1:-1]) for c in others])
+        parts.append(text.unpivot([], others, "column_name", "text").withColumn("number", F.lit(None).cast(exact)))
+    cells = reduce(DataFrame.unionByName, parts).select("column_name", F.struct("number", "text").alias("cell"))
     names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
-    cells = df.select(F.explode(F.array(*[F.struct(F.lit(f.name).alias("column_name"), cell(f).alias("cell")) for f in df.schema])).alias("e"))
-    values = cells.groupBy("e.column_name", "e.cell").agg(F.count(F.lit(1)).alias("n"))
+    values = cells.groupBy("column_name", "cell").agg(F.count(F.lit(1)).alias("n"))
     known = F.col("cell.text").isNotNull()
     found = values.groupBy("column_name").agg(
         F.sum("n").alias("row_count"), F.sum(F.when(~known, F.col("n"))).alias("missing_count"), F.count_if(known).alias("distinct_count"),

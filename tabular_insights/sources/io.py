@@ -33,14 +33,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     absent = [c for c in declared if c not in text.columns]
     if absent:
         raise ValueError(f"{path} lacks the columns {absent}")
-    return text.select(*[_typed(c, declared.get(c, T.StringType()), missing).alias(c) for c in text.columns])
+    known = text.replace(list(missing), None)
+    return known.withColumns({c: _typed(c, t) for c, t in declared.items() if not isinstance(t, T.StringType)})
 
 
-def _typed(column: str, data_type: T.DataType, missing: Sequence[str]) -> Column:
-    cell = F.col(f"`{column}`")
-    value = F.when(~cell.isin(*missing), cell)
-    if isinstance(data_type, T.StringType):
-        return value
+def _typed(column: str, data_type: T.DataType) -> Column:
+    value = F.col(f"`{column}`")
     typed = value.try_cast(data_type)
     wrong = F.raise_error(F.concat(F.lit(f"{column} is not {data_type.simpleString()}: "), value))
     return F.when(value.isNotNull() & typed.isNull(), wrong.cast(data_type)).otherwise(typed)
