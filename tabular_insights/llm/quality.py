@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabular_insights.llm.text import WORD, let, number_array, pieces, whole, words
+from tabular_insights.operators.ranking import exact_quantiles
+from tabular_insights.workspace import cut_lineage
 
 SYMBOLS = "#*$%&|<>"
 BUCKETS = 1 << 14
-TRUSTED_ROWS = 20_000
 TRUSTED_KEPT = 0.995
 WINDOW = 5
 
@@ -59,24 +60,29 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words(text), lambda w: F.hash(w))
 
 
-def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
+def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> tuple[list[float], ...]:
     """Log of trusted over corpus probability per hash bucket, with add-one smoothing.
 
-    Corpus counts cover every document.  ``trusted`` holds at most a bounded
-    number of doc_ids, so it is broadcast; only the bucket totals, whose
-    number is fixed, come back to the driver.
+    Counts cover every document, and every one of the distinct doc_ids in
+    ``trusted`` with its column half (0 or 1).  The first result is fitted on
+    both halves, the others on half 0 and on half 1.  Only bucket totals,
+    whose number is fixed, come back to the driver.
     """
-    marked = docs.join(F.broadcast(trusted.select("doc_id", F.lit(1).alias("_trusted"))), "doc_id", "left")
     ngrams = let(word_hashes(whole(F.col("text"))), lambda h: F.concat(h, pair_hashes(h)))
-    counts = (marked.select("_trusted", F.explode(ngrams).alias("ngram"))
-              .select("_trusted", F.pmod("ngram", F.lit(buckets)).alias("bucket"))
-              .groupBy("bucket").agg(F.count(F.lit(1)).alias("corpus"), F.count("_trusted").alias("trusted")).collect())
-    corpus, target = [1] * buckets, [1] * buckets
+    counts = (docs.join(trusted, "doc_id", "left").select("half", F.explode(ngrams).alias("ngram"))
+              .select("half", F.pmod("ngram", F.lit(buckets)).alias("bucket"))
+              .groupBy("bucket").agg(F.count(F.lit(1)).alias("corpus"), F.count_if(F.col("half") == 0).alias("first"),
+                                     F.count_if(F.col("half") == 1).alias("second")).collect())
+    corpus, first, second = [1] * buckets, [1] * buckets, [1] * buckets
     for row in counts:
         corpus[row["bucket"]] += row["corpus"]
-        target[row["bucket"]] += row["trusted"]
-    shift = math.log(sum(corpus) / sum(target))
-    return [math.log(t / c) + shift for t, c in zip(target, corpus)]
+        first[row["bucket"]] += row["first"]
+        second[row["bucket"]] += row["second"]
+
+    def ratios(target: list[int]) -> list[float]:
+        shift = math.log(sum(corpus) / sum(target))
+        return [math.log(t / c) + shift for t, c in zip(target, corpus)]
+    return ratios([a + b - 1 for a, b in zip(first, second)]), ratios(first), ratios(second)
 
 
 def likelihood_ratio(hashes: Column, log_ratios: list[float]) -> Column:
@@ -88,29 +94,28 @@ def likelihood_ratio(hashes: Column, log_ratios: list[float]) -> Column:
     return F.when(F.size(hashes) == 0, 0.0).otherwise(total / (2 * F.size(hashes)))
 
 
-def quality_verdict(docs: DataFrame, trusted: DataFrame, trusted_rows: int = TRUSTED_ROWS,
-                    trusted_kept: float = TRUSTED_KEPT, buckets: int = BUCKETS) -> Column:
+def quality_verdict(docs: DataFrame, trusted: DataFrame, trusted_kept: float = TRUSTED_KEPT, buckets: int = BUCKETS) -> Column:
     """What the rules say of a document, as an expression over its column text.
 
     The models and the threshold are fitted on ``docs``, which has doc_id and
-    text; ``trusted`` has the doc_ids of documents known to be good, of which
-    at most ``trusted_rows`` (those with the smallest id hashes) are used.
-    Half of them shape the target distribution; the threshold lets through
-    the share ``trusted_kept`` of the other half, whose scores no n-gram of
-    their own has raised.  Without trusted documents only the plain rules
-    decide.  A NULL text counts as empty and fails them.
+    text; ``trusted`` has the doc_ids of documents known to be good.  All of
+    them shape the target distribution.  The threshold lets through the share
+    ``trusted_kept`` of them, each scored by a distribution of the half that
+    it isn't in, so that no n-gram of its own has raised its score.  Without
+    trusted documents only the plain rules decide.  A NULL text counts as
+    empty and fails them.
 
     The result is a struct of n_words, n_repeat_words, score, base_failed and kept.
     """
     docs = docs.select("doc_id", "text")
-    chosen = (trusted.select("doc_id").where("doc_id is not null").distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_rows))
-    is_target = F.pmod(F.hash("doc_id"), F.lit(2)) == 0
-    ratios = fit_log_ratios(docs, chosen.where(is_target), buckets)
+    halves = (trusted.select("doc_id").where("doc_id is not null").distinct()
+              .withColumn("half", F.pmod(F.hash("doc_id"), F.lit(2))))
+    ratios, first, second = fit_log_ratios(docs, halves, buckets)
     text = whole(F.col("text"))
-    threshold = (docs.join(F.broadcast(chosen.where(~is_target)), "doc_id", "left_semi")
-                 .select(let(word_hashes(text), lambda h: likelihood_ratio(h, ratios)).alias("score"))
-                 .agg(F.expr(f"percentile(score, {1 - trusted_kept})")).first()[0])
+    score = lambda fitted: let(word_hashes(text), lambda h: likelihood_ratio(h, fitted))
+    scores = docs.join(halves, "doc_id").select(F.when(F.col("half") == 0, score(second)).otherwise(score(first)).alias("score"))
+    found = exact_quantiles(cut_lineage(scores, "trusted_scores"), [], "score", {"threshold": 1 - trusted_kept}).first()
+    threshold = found and found["threshold"]
     threshold = -math.inf if threshold is None else threshold
 
     def judged(found: Column) -> Column:
