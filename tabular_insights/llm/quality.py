@@ -15,6 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabular_insights.llm.sparing_joins import mark_named, may_be_named
 from tabular_insights.llm.text import WORD, let, number_array, pieces, whole, words
 from tabular_insights.operators.ranking import exact_quantiles
 from tabular_insights.workspace import cut_lineage
@@ -60,16 +61,21 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words(text), lambda w: F.hash(w))
 
 
+def half_of(doc_id: str) -> Column:
+    """The half (0 or 1) that a trusted document is in."""
+    return F.pmod(F.hash(doc_id), F.lit(2))
+
+
 def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> tuple[list[float], ...]:
     """Log of trusted over corpus probability per hash bucket, with add-one smoothing.
 
-    Counts cover every document, and every one of the distinct doc_ids in
-    ``trusted`` with its column half (0 or 1).  The first result is fitted on
-    both halves, the others on half 0 and on half 1.  Only bucket totals,
-    whose number is fixed, come back to the driver.
+    Counts cover every document, and again those with a doc_id in ``trusted``.
+    The first result is fitted on both halves of these, the others on half 0
+    and on half 1.  Only bucket totals, whose number is fixed, come back to
+    the driver.
     """
     ngrams = let(word_hashes(whole(F.col("text"))), lambda h: F.concat(h, pair_hashes(h)))
-    counts = (docs.join(trusted, "doc_id", "left").select("half", F.explode(ngrams).alias("ngram"))
+    counts = (mark_named(docs, trusted, "trusted").select(F.when(F.col("trusted"), half_of("doc_id")).alias("half"), F.explode(ngrams).alias("ngram"))
               .select("half", F.pmod("ngram", F.lit(buckets)).alias("bucket"))
               .groupBy("bucket").agg(F.count(F.lit(1)).alias("corpus"), F.count_if(F.col("half") == 0).alias("first"),
                                      F.count_if(F.col("half") == 1).alias("second")).collect())
@@ -108,12 +114,13 @@ def quality_verdict(docs: DataFrame, trusted: DataFrame, trusted_kept: float = T
     The result is a struct of n_words, n_repeat_words, score, base_failed and kept.
     """
     docs = docs.select("doc_id", "text")
-    halves = (trusted.select("doc_id").where("doc_id is not null").distinct()
-              .withColumn("half", F.pmod(F.hash("doc_id"), F.lit(2))))
-    ratios, first, second = fit_log_ratios(docs, halves, buckets)
+    trusted = trusted.select("doc_id").where("doc_id is not null").distinct()
+    ratios, first, second = fit_log_ratios(docs, trusted, buckets)
     text = whole(F.col("text"))
     score = lambda fitted: let(word_hashes(text), lambda h: likelihood_ratio(h, fitted))
-    scores = docs.join(halves, "doc_id").select(F.when(F.col("half") == 0, score(second)).otherwise(score(first)).alias("score"))
+    # Texts are scored before the join, which then shuffles numbers only.
+    scores = (docs.where(may_be_named(docs, trusted)).select("doc_id", F.when(half_of("doc_id") == 0, score(second)).otherwise(score(first)).alias("score"))
+              .join(trusted, "doc_id").select("score"))
     found = exact_quantiles(cut_lineage(scores, "trusted_scores"), [], "score", {"threshold": 1 - trusted_kept}).first()
     threshold = found and found["threshold"]
     threshold = -math.inf if threshold is None else threshold
