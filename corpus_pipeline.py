@@ -16,6 +16,7 @@ from tabular_insights.llm.mixing import mix_sources
 from tabular_insights.llm.packing import pack_documents
 from tabular_insights.llm.quality import quality_verdict
 from tabular_insights.llm.queries import source_targets, table, trusted_documents
+from tabular_insights.llm.sparing_joins import mark_named
 from tabular_insights.llm.text import WORD, let, spaced_words, whole, word_count, word_slice
 from tabular_insights.workspace import cut_lineage
 
@@ -51,7 +52,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     Rows without a doc_id and documents without words have no copies and stay.
     """
     copies = jaccard_components(docs, shingle=5, percent=80).where("component_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    return mark_named(docs, cut_lineage(copies, "near_copies"), "_copy").where("not _copy").drop("_copy")
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabular_insights.llm.components import connected_components
+from tabular_insights.llm.sparing_joins import may_be_named
 from tabular_insights.workspace import cut_lineage
 
 TEXTS_AT_ONCE = 500
@@ -288,6 +289,8 @@ def jaccard_components(docs: DataFrame, shingle: int = 5, percent: int = 80, blo
                .select("first", "component", "blocks", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
                .where("other != own or blocks = 1")
                .select("first", "component", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y")))
+    members = cut_lineage(members, "region_members")
+    member_texts = text.where(may_be_named(text, members.select(F.col("first").alias("doc_id"))))
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("first", kind="stable")
@@ -295,7 +298,7 @@ def jaccard_components(docs: DataFrame, shingle: int = 5, percent: int = 80, blo
         ids = group["first"].to_numpy()
         return pd.DataFrame({"a": ids, "b": ids[link_sets(sets, percent)]})[lambda e: e["a"] != e["b"]]
 
-    links = (members.join(text.withColumnRenamed("doc_id", "first"), "first").groupBy("component", "x", "y")
+    links = (members.join(member_texts.withColumnRenamed("doc_id", "first"), "first").groupBy("component", "x", "y")
              .applyInPandas(link, f"a {id_type}, b {id_type}"))
     joined = connected_components(links)
     classes = firsts.join(joined, firsts["first"] == joined["node"], "left").select("mark", F.coalesce("component", "first").alias("component_id"))
