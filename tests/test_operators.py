@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tabular_insights.operators import features as fx
 from tabular_insights.operators import models as m
 from tabular_insights.operators import ranking
-from tabular_insights.operators.neighbours import nearest
+from tabular_insights.operators.neighbours import _Best, nearest
 from tabular_insights.operators.relational import clean_column_names, salted_join
 from tabular_insights.operators.sampling import smote, undersample
 
@@ -173,6 +173,28 @@ def test_nearest_matches_brute_force(spark):
         assert [got[(i, k + 1)] for k in range(5)] == [1000 + j for j in order]
 
 
+@pytest.mark.parametrize("query_chunk", [400, 10_000])
+def test_nearest_over_many_tiles_with_ties(spark, query_chunk):
+    x = np.random.default_rng(6).integers(0, 4, (1500, 3)).astype(float)
+    df = spark.createDataFrame([(i, *map(float, v)) for i, v in enumerate(x)], "id long, a double, b double, c double").coalesce(1)
+    found = nearest(df.where("id < 900"), df, "id", "id", ["a", "b", "c"], 5, exclude_self=True, query_chunk=query_chunk).collect()
+    found = {(r["id"], r["neighbour_rank"]): r["neighbour_id"] for r in found}
+    assert len(found) == 900 * 5
+    for i in range(900):
+        d = ((x - x[i]) ** 2).sum(1)
+        d[i] = np.inf
+        assert [found[i, k + 1] for k in range(5)] == np.lexsort((np.arange(1500), d))[:5].tolist()
+
+
+def test_nearest_keeps_few_candidates_per_query():
+    best, dist = _Best(3, 2), np.random.default_rng(7).random((3, 4000))
+    for at in range(0, 4000, 100):
+        best.add(np.arange(3), dist[:, at:at + 100], np.arange(at, at + 100), np.zeros(100))
+    out = best.table(np.array([10, 11, 12]))
+    assert out["_qid"].tolist() == [10, 10, 11, 11, 12, 12]
+    assert out["_rid"].tolist() == dist.argsort(axis=1)[:, :2].ravel().tolist()
+
+
 def test_gaussian_nb_matches_formula(spark):
     rows = [(0, 1.0, 2.0), (0, 2.0, 1.0), (0, 3.0, 2.5), (1, 5.0, 7.0), (1, 6.0, 6.0), (1, 6.5, 8.0)]
     df = spark.createDataFrame(rows, "y int, a double, b double")
