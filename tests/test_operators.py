@@ -94,6 +94,18 @@ def test_yeo_johnson_matches_brute_force(spark):
     assert lam == pytest.approx(best, abs=2e-5)
 
 
+def test_yeo_johnson_fit_merges_tasks_and_finds_constant_columns(spark):
+    x = np.round(np.random.default_rng(4).normal(size=300) ** 3, 2)
+    rows = [(float(v) if i % 7 else None, 2.3) for i, v in enumerate(x)]
+
+    def fit(found, tasks):
+        return fx.fit_yeo_johnson(spark.createDataFrame(found, "x double, same double").repartition(tasks), ["x", "same"])
+
+    one, many, known = fit(rows, 1), fit(rows, 9), fit([r for r in rows if r[0] is not None], 1)
+    assert many["x"] == pytest.approx(one["x"], abs=1e-6) and known["x"] == pytest.approx(one["x"], abs=1e-6)
+    assert one["same"] == many["same"] == 1.0
+
+
 def test_one_hot_numeric_levels(spark):
     df = spark.createDataFrame([(10,), (1,), (3,), (None,)], "d int")
     levels = fx.sorted_levels(df, ["d"])
