@@ -363,3 +363,11 @@ def test_unknown_scooter_fails_plans_that_use_only_its_key(spark):
                                      "product_id bigint, model string, product_type string, base_msrp decimal(18,2), production_start_date timestamp_ntz")
     with pytest.raises(Exception, match="without a partition"):
         scooter_dimension(products).select("product_id").collect()
+
+
+def test_smote_searches_neighbours_once(spark):
+    rows = [(i, float(i % 11), i % 3, int(i % 5 == 0)) for i in range(200)]
+    df = spark.createDataFrame(rows, "id long, x double, c int, y int")
+    out = smote(df, ["x", "c"], "y", "id", categorical=["c"])
+    assert "MapInPandas" not in out._jdf.queryExecution().toString()
+    assert {r["y"]: r["count"] for r in out.groupBy("y").count().collect()} == {0: 160, 1: 160}
