@@ -49,3 +49,9 @@ def test_draws_do_not_depend_on_partitions(made_up_rows):
     grown = [fo.grow_forest(rows, FEATURES, "y", 4, fo.Growth(tried=2)) for rows in (made_up_rows, made_up_rows.repartition(7))]
     a, b = (sorted(f.score(made_up_rows, "id", "y").collect()) for f in grown)
     assert a == b
+
+
+def test_trees_are_grown_in_many_tasks_however_small_their_rows(made_up_rows):
+    forest = fo.grow_forest(made_up_rows, FEATURES, "y", 12, fo.Growth(tried=2))
+    filled = forest.parts.groupBy(F.spark_partition_id()).count().count()
+    assert filled > 4
