@@ -105,7 +105,8 @@ def part_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, list[int]
             empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), found)
             found, sums = np.concatenate([found, empty]), np.concatenate([sums, np.zeros(len(empty), np.uint64)])
         key = mixed(sums + mixed(found + np.uint64(size_class << 32)))
-        keys.append(key >> np.uint64(1) << np.uint64(1) | np.uint64(size_class % 2))
+        # 48 bits hardly ever clash, and take less room than 64 where keys are shuffled.
+        keys.append(key >> np.uint64(17) << np.uint64(1) | np.uint64(size_class % 2))
     return np.concatenate(keys), [own, *filled, *shared]
 
 
@@ -277,7 +278,7 @@ def jaccard_components(docs: DataFrame, shingle: int = 5, percent: int = 80, blo
     described = cut_lineage(text.mapInArrow(describe, f"doc_id {id_type}, n_shingles bigint, mark bigint, keys array<bigint>, parts array<int>"), "shingle_parts")
 
     with_keys = described.where("size(keys) > 0")
-    met = with_keys.select(F.explode("keys").alias("key"), "mark").repartition("key").sortWithinPartitions("key", "mark").mapInArrow(
+    met = with_keys.select("mark", F.explode("keys").alias("key")).repartition("key").sortWithinPartitions("key", "mark").mapInArrow(
         meetings, "a bigint, b bigint, odd boolean, crowded boolean, times bigint")
     sets = with_keys.groupBy("mark").agg(F.first("n_shingles").alias("n"), F.first("parts").alias("parts"))
     regions = connected_components(region_edges(cut_lineage(met, "shingle_meetings"), sets, percent))
