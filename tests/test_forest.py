@@ -55,3 +55,23 @@ def test_trees_are_grown_in_many_tasks_however_small_their_rows(made_up_rows):
     forest = fo.grow_forest(made_up_rows, FEATURES, "y", 12, fo.Growth(tried=2))
     filled = forest.parts.groupBy(F.spark_partition_id()).count().count()
     assert filled > 4
+
+
+@pytest.mark.parametrize("node_rows", [10_000, 60])
+def test_flat_trees_score_like_the_forest_and_keep_their_leaf_sizes(made_up_rows, node_rows):
+    how = fo.Growth(tried=4, bootstrap=False, max_depth=9, leaf_sizes=(1, 20))
+    forest = fo.grow_forest(made_up_rows, FEATURES, "y", 2, how, node_rows=node_rows)
+    trees, p1 = forest.flat_trees(), np.zeros(600)
+    x = made_up_rows.orderBy("id").select(*FEATURES).toPandas().to_numpy()
+    for tree, least in zip(trees, how.leaf_sizes):
+        assert tree["rows"][0] == 600 and tree["rows"].min() >= least
+        at = np.zeros(600, dtype=int)
+        for _ in range(9):
+            right = x[np.arange(600), tree["feature"][at]] > tree["threshold"][at]
+            at = np.where(tree["left"][at] < 0, at, np.where(right, tree["right"][at], tree["left"][at]))
+        assert (tree["left"][at] < 0).all()
+        assert np.array_equal(np.bincount(at, minlength=len(tree["rows"]))[tree["left"] < 0], tree["rows"][tree["left"] < 0])
+        p1 += tree["p1"][at] / 2
+    scored = forest.score(made_up_rows, "id", "y").orderBy("id").toPandas()
+    assert np.allclose(scored["p_1"], p1)
+    assert trees[0]["rows"].min() < 20
